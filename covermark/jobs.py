@@ -11,7 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from covermark.plans import accrual, audits, endorsements, events, losses, premium_reports
+from covermark.plans import (
+    accrual,
+    audits,
+    endorsements,
+    events,
+    ledger_maintenance,
+    loss_reports,
+    losses,
+    premium_reports,
+)
 from covermark.plans import written_fact as wf
 from covermark.sources.tables import Tables
 
@@ -288,3 +297,74 @@ def delete_bad_load(
         "created_at", "idempotency_key",
     )
     return audits.delete_loaded_between(rows, "created_at", lo, hi)
+
+
+# Claims loss ledger
+
+
+def _loss_sources(t: Tables) -> dict:
+    return {
+        "changes": t.reserve_changes,
+        "items": t.claim_items,
+        "fees": t.adjuster_fees,
+        "logs": t.subrogation_logs,
+        "vehicles": t.involved_vehicles,
+        "claims": t.claims,
+        "policies": t.policies,
+    }
+
+
+def reserve_entries(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return losses.reserve_entries(t.reserve_changes, t.claim_items, t.claims)
+
+
+def fee_entries(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return losses.fee_entries(t.adjuster_fees, t.claims)
+
+
+def subrogation_entries(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return losses.subrogation_entries(t.subrogation_logs, t.claims)
+
+
+def salvage_events(spark: SparkSession, root: str) -> DataFrame:
+    return losses.salvage_events(_t(spark, root).involved_vehicles)
+
+
+def salvage_attribution(spark: SparkSession, root: str) -> DataFrame:
+    return losses.salvage_attribution(_t(spark, root).claim_items)
+
+
+def salvage_entries(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return losses.salvage_entries(t.involved_vehicles, t.claim_items, t.claims)
+
+
+def claim_context(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return losses.claim_context(t.claims, t.policies)
+
+
+def loss_ledger(spark: SparkSession, root: str) -> DataFrame:
+    return losses.loss_ledger(**_loss_sources(_t(spark, root)))
+
+
+def ledger_by_reporting_code(spark: SparkSession, root: str) -> DataFrame:
+    return losses.ledger_by_reporting_code(loss_ledger(spark, root))
+
+
+def transaction_totals(spark: SparkSession, root: str, cutoff: str = "2024-12-31") -> DataFrame:
+    return ledger_maintenance.transaction_totals(loss_ledger(spark, root), cutoff)
+
+
+def loss_ratio_by_state_month(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return loss_reports.loss_ratio_by_state_month(
+        t.daily_earned_premium, t.policies, loss_ledger(spark, root)
+    )
+
+
+def approx_claim_incurred_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return loss_reports.claim_incurred_quantiles(loss_ledger(spark, root))

@@ -6,7 +6,12 @@ from covermark.operators.grouping import (
     latest_per_key,
     number_rows,
 )
-from covermark.operators.joins import checked_broadcast, null_safe_condition, null_safe_join
+from covermark.operators.joins import (
+    checked_broadcast,
+    lookup_join,
+    null_safe_condition,
+    null_safe_join,
+)
 from covermark.operators.keys import surrogate_row_ids
 from covermark.operators.shape import align_union, stack_sections
 
@@ -16,6 +21,7 @@ __all__ = [
     "dense_rank_rows",
     "duplicate_keys",
     "latest_per_key",
+    "lookup_join",
     "null_safe_condition",
     "null_safe_join",
     "number_rows",

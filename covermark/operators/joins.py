@@ -54,3 +54,19 @@ def null_safe_join(
             out.append(F.col(f"__l.`{c}`"))
     out += [F.col(f"__r.`{c}`") for c in right.columns if c not in keys]
     return joined.select(*out)
+
+
+def lookup_join(df: DataFrame, dim: DataFrame, key: str) -> DataFrame:
+    """Left join of ``df`` to a dimension keyed by ``key``, with NULL keys kept out of the shuffle.
+
+    Every row with a NULL key would hash to the same shuffle partition, and
+    it can never match; those rows skip the join and get NULL dimension
+    columns. The dimension should be unique on ``key``.
+    """
+    extra = [c for c in dim.columns if c != key]
+    types = {f.name: f.dataType for f in dim.schema.fields}
+    keyed = df.filter(F.col(key).isNotNull()).join(dim, key, "left")
+    unkeyed = df.filter(F.col(key).isNull()).select(
+        *df.columns, *[F.lit(None).cast(types[c]).alias(c) for c in extra]
+    )
+    return keyed.select(*df.columns, *extra).unionByName(unkeyed)
