@@ -8,7 +8,7 @@ the run's own clock.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from covermark.plans import (
@@ -368,3 +368,70 @@ def loss_ratio_by_state_month(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_claim_incurred_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return loss_reports.claim_incurred_quantiles(loss_ledger(spark, root))
+
+
+# Streaming
+
+
+def _stream_paths(spark: SparkSession, label: str) -> tuple[str, str]:
+    from covermark.sources.store import scratch_path
+
+    base = scratch_path(spark, label)
+    return f"{base}/checkpoint", f"{base}/sink"
+
+
+def streaming_written_premium(spark: SparkSession, root: str) -> DataFrame:
+    from covermark.streaming import jobs as streams
+
+    checkpoint, sink = _stream_paths(spark, "written-premium-stream")
+    streams.run_to_end(
+        streams.start_written_premium(spark, root, checkpoint, sink, name_glob="premium_activities.parquet")
+    )
+    return streams.read_written_premium(spark, sink)
+
+
+def streaming_reserve_entries(spark: SparkSession, root: str) -> DataFrame:
+    from covermark.streaming import jobs as streams
+
+    t = _t(spark, root)
+    checkpoint, sink = _stream_paths(spark, "reserve-stream")
+    streams.run_to_end(
+        streams.start_reserve_changes(spark, root, checkpoint, sink, name_glob="reserve_changes.parquet")
+    )
+    return streams.read_reserve_entries(spark, sink, t.claim_items, t.claims)
+
+
+def streaming_earned_by_day(spark: SparkSession, root: str) -> DataFrame:
+    from covermark.streaming import jobs as streams
+
+    checkpoint, sink = _stream_paths(spark, "earned-stream")
+    streams.run_to_end(
+        streams.start_earned_by_day(spark, root, checkpoint, sink, name_glob="daily_earned_premium.parquet")
+    )
+    return streams.read_earned_by_day(spark, sink)
+
+
+# Activity statistics
+
+
+def approx_distinct_policies(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct policies per activity and accounting month (HyperLogLog++, 1% error)."""
+    a = _t(spark, root).premium_activities
+    return a.groupBy("activity", F.trunc("accounting_date", "month").alias("month")).agg(
+        F.approx_count_distinct("policy_id", rsd=0.01).cast("double").alias("policies")
+    )
+
+
+def top_activity_policies(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """The ``k`` policies with the most activity rows, ties to the smaller id.
+
+    Counting is a partial aggregate; the ordered cut keeps only ``k`` rows per
+    task before the final merge.
+    """
+    counts = _t(spark, root).premium_activities.groupBy("policy_id").agg(F.count(F.lit(1)).alias("rows"))
+    top = counts.orderBy(F.col("rows").desc(), F.col("policy_id").asc()).limit(k)
+    return top.select(
+        F.row_number().over(Window.orderBy(F.col("rows").desc(), F.col("policy_id").asc())).cast("int").alias("rank"),
+        "policy_id",
+        "rows",
+    )

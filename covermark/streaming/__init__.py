@@ -1 +1 @@
-"""Streaming jobs."""
+"""Streaming versions of the premium and reserve jobs."""
