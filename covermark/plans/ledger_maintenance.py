@@ -99,18 +99,22 @@ def transaction_totals(ledger: DataFrame, cutoff: str | _dt.date, inclusive: boo
 
 
 def reconcile_ledger(
-    fresh: DataFrame, stored: DataFrame, as_of: str | _dt.date, both_ways: bool = False
+    fresh: DataFrame,
+    stored: DataFrame,
+    as_of: str | _dt.date,
+    both_ways: bool = False,
+    stored_through: str | _dt.date | None = None,
 ) -> DataFrame:
     """Transactions whose stored totals differ from totals recomputed from the sources.
 
     Source totals cover entries before ``as_of``; stored totals cover rows up
-    to and including ``as_of``, so corrections posted that day count. The
-    result is the source-total rows with no identical stored-total row (NULL
-    equals NULL), each once. With ``both_ways`` stored-only transactions are
-    reported too.
+    to and including ``stored_through`` (default ``as_of``), so corrections
+    posted on that day count. The result is the source-total rows with no
+    identical stored-total row (NULL equals NULL), each once. With
+    ``both_ways`` stored-only transactions are reported too.
     """
     source = transaction_totals(fresh, as_of, inclusive=False)
-    ledger = transaction_totals(stored, as_of, inclusive=True)
+    ledger = transaction_totals(stored, stored_through or as_of, inclusive=True)
     missing = source.subtract(ledger)
     if both_ways:
         missing = missing.unionByName(ledger.subtract(source)).distinct()
@@ -220,7 +224,8 @@ def repair_ledger(
     """Validate, back up, negate and restate, so that the stored ledger reconciles.
 
     1. Back up the ledger and check the copy's row count.
-    2. Reconcile: the mismatched transactions are the selection.
+    2. Reconcile, with the stored side cut at today's date so that earlier
+       corrections count: the mismatched transactions are the selection.
     3. Append a negation of every stored row of them, then their restatement.
     4. Reconcile again with the stored side cut at today's date; none of the
        repaired transactions may remain.
@@ -228,7 +233,11 @@ def repair_ledger(
     Returns counts of each step. Nothing selected means nothing is written.
     """
     source_rows, backup_rows = store.backup(backup_dest)
-    selected = _materialize(store.spark, reconcile_ledger(fresh, store.read(), as_of), "ledger-mismatch")
+    selected = _materialize(
+        store.spark,
+        reconcile_ledger(fresh, store.read(), as_of, stored_through=_date_of(now)),
+        "ledger-mismatch",
+    )
     mismatched = selected.count()
     negated = restated = 0
     if mismatched:
