@@ -1,8 +1,9 @@
 """Keeping a target table current from a source table by a watermark column.
 
 One run: make sure the target exists, read its high-water mark, extract the
-oldest batch of source rows strictly after it, upsert the batch by key, and
-write the next target state as a new committed version. Nothing is deleted.
+oldest batch of source rows strictly after it, and upsert the batch by key.
+Nothing is deleted. ``merge_upsert`` gives the next state of any DataFrame;
+``KeyedTable`` stores a large target so that a run writes only its batch.
 
 The batch limit never splits a tie: all rows sharing the cut-off value come
 along, so the next run's strict ``>`` cannot skip any. The cut-off value is
@@ -12,14 +13,15 @@ small slice, which is then ordered exactly.
 
 from __future__ import annotations
 
+import datetime as _dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covermark.operators.grouping import latest_per_key
-from covermark.sources.store import VersionedTable
 
 # A slice this many times the remaining limit (or smaller) is ordered exactly.
 EXACT_SLICE_FACTOR = 4
@@ -88,56 +90,177 @@ def merge_upsert(target: DataFrame, staged: DataFrame, keys: Sequence[str], sync
     t = target.select(*keys, F.struct(*payload).alias("__t"))
     s = newest.select(*keys, F.struct(*payload).alias("__s"))
     joined = t.join(s, keys, "full")
-    staged_wins = F.col("__s").isNotNull() & (
-        F.col("__t").isNull()
-        | F.coalesce(F.col(f"__s.{sync_col}") > F.col(f"__t.{sync_col}"), F.col(f"__t.{sync_col}").isNull())
-    )
+    newer = F.col(f"__s.{sync_col}") > F.col(f"__t.{sync_col}")
+    first_known = F.col(f"__t.{sync_col}").isNull() & F.col(f"__s.{sync_col}").isNotNull()
+    staged_wins = F.col("__s").isNotNull() & (F.col("__t").isNull() | F.coalesce(newer, first_known))
     pick = F.when(staged_wins, F.col("__s")).otherwise(F.col("__t")).alias("__row")
-    return joined.select(*keys, pick).select(*[F.col(k) for k in keys], *[F.col(f"__row.{c}").alias(c) for c in payload]).select(*target.columns)
+    picked = joined.select(*keys, pick)
+    return picked.select(*keys, *[F.col(f"__row.{c}").alias(c) for c in payload]).select(*target.columns)
 
 
 @dataclass
 class SyncSpec:
-    """What to sync: key columns, the watermark column, and the batch limit."""
+    """What to sync: key columns, the watermark column, the batch limit, and how many deltas to keep."""
 
     keys: Sequence[str] = ("id",)
     sync_col: str = "updated_at"
     limit: int | None = 1_000_000
+    max_deltas: int = 8
+
+
+LOG_SCHEMA = "run long, kind string, path string, rows long, watermark string, written_at timestamp_ntz"
+
+
+class KeyedTable:
+    """A keyed table kept as a compacted base plus appended delta batches (merge on read).
+
+    ``<root>/base/run=<n>/`` holds a compacted state, ``<root>/delta/run=<n>/``
+    a batch of upserted rows, and ``<root>/log/`` one row per write with the
+    watermark after it. A sync run appends only its batch, so its cost grows
+    with the batch, not with the table. Reading takes, per key, the row with
+    the greatest sync value, ties going to the earlier write, which is exactly
+    the state that applying the batches one by one with "replace only when
+    strictly newer" would give. ``compact`` folds the deltas into a new base.
+    A write is current only once its log row exists, and the log row is
+    written last, so a failed run leaves the previous state in force.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], sync_col: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.keys = list(keys)
+        self.sync_col = sync_col
+
+    def log(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/log")
+        except AnalysisException:
+            return None
+
+    def exists(self) -> bool:
+        return self.log() is not None
+
+    def _entries(self) -> tuple:
+        """The newest base entry and the delta entries after it, oldest first."""
+        log = self.log()
+        if log is None:
+            raise FileNotFoundError(f"no table under {self.root}")
+        base = log.filter(F.col("kind") == "base").orderBy(F.col("run").desc()).first()
+        deltas = log.filter((F.col("kind") == "delta") & (F.col("run") > base.run)).orderBy("run").collect()
+        return base, deltas
+
+    def _append_log(self, run: int, kind: str, path: str, rows: int, watermark) -> None:
+        entry = self.spark.createDataFrame(
+            [(run, kind, path, rows, None if watermark is None else str(watermark), _now())], LOG_SCHEMA
+        )
+        entry.coalesce(1).write.mode("append").parquet(f"{self.root}/log")
+
+    def _next_run(self) -> int:
+        log = self.log()
+        return 0 if log is None else log.agg(F.max("run")).first()[0] + 1
+
+    def create(self, rows: DataFrame, watermark=None) -> None:
+        """Write ``rows`` (deduplicated per key) as the first base."""
+        if self.exists():
+            raise FileExistsError(self.root)
+        path = f"{self.root}/base/run=0"
+        newest_per_key(rows, self.keys, self.sync_col).write.parquet(path)
+        self._append_log(0, "base", path, self.spark.read.parquet(path).count(), watermark)
+
+    def ensure(self, schema) -> None:
+        """Create an empty table with ``schema`` when none exists."""
+        if not self.exists():
+            self.create(self.spark.createDataFrame([], schema))
+
+    def watermark(self):
+        """The watermark recorded by the newest write, as text; None before any row was synced."""
+        log = self.log()
+        if log is None:
+            return None
+        row = log.agg(F.max(F.struct("run", "watermark")).alias("w")).first()
+        return row.w.watermark
+
+    def read(self) -> DataFrame:
+        """The current rows: the newest row per key over the base and the deltas."""
+        base, deltas = self._entries()
+        frame = self.spark.read.parquet(base.path)
+        if not deltas:
+            return frame
+        cols = frame.columns
+        parts = frame.withColumn("__run", F.lit(base.run))
+        for d in deltas:
+            delta = self.spark.read.parquet(d.path).select(*cols)
+            parts = parts.unionByName(delta.withColumn("__run", F.lit(d.run)))
+        newest = latest_per_key(parts, self.keys, [F.col(self.sync_col), -F.col("__run")])
+        return newest.select(*cols)
+
+    def append_delta(self, batch: DataFrame, watermark) -> int:
+        """Append a batch of rows (newest per key) as a delta; returns its run number."""
+        run = self._next_run()
+        path = f"{self.root}/delta/run={run}"
+        newest_per_key(batch, self.keys, self.sync_col).write.parquet(path)
+        self._append_log(run, "delta", path, self.spark.read.parquet(path).count(), watermark)
+        return run
+
+    def deltas(self) -> int:
+        return len(self._entries()[1])
+
+    def compact(self) -> None:
+        """Write the current rows as a new base; later reads skip the folded deltas."""
+        run = self._next_run()
+        path = f"{self.root}/base/run={run}"
+        self.read().write.parquet(path)
+        self._append_log(run, "base", path, self.spark.read.parquet(path).count(), self.watermark())
+
+
+def newest_per_key(rows: DataFrame, keys: Sequence[str], sync_col: str) -> DataFrame:
+    """One row per key: the greatest sync value (exact copies collapse)."""
+    return latest_per_key(rows, list(keys), [F.col(sync_col)]).select(*rows.columns)
+
+
+def _now() -> _dt.datetime:
+    return _dt.datetime.now().replace(microsecond=0)
 
 
 class IncrementalSync:
-    """Sync runs from ``source`` into a versioned target table at ``target_path``.
+    """Sync runs from ``source`` into the keyed table at ``target_path``.
 
-    Each run re-reads the watermark from the last committed state, so a run
-    that stopped before committing is simply repeated, and a restart
-    continues from the last written state.
+    Each run re-reads the watermark from the target's log, so a run that
+    stopped before logging is simply repeated, and a restart continues from
+    the last written state. The batch is written once and read back, so every
+    step of a run sees the same rows.
     """
 
     def __init__(self, spark: SparkSession, source: DataFrame, target_path: str, spec: SyncSpec = SyncSpec()):
         self.spark = spark
         self.source = source
-        self.table = VersionedTable(spark, target_path)
         self.spec = spec
+        self.table = KeyedTable(spark, target_path, spec.keys, spec.sync_col)
 
     def ensure_target(self) -> None:
         """Create the target, empty and with the source's columns, when it does not exist."""
         self.table.ensure(self.source.schema)
 
-    def watermark(self):
-        return self.table.read().agg(F.max(self.spec.sync_col)).first()[0]
-
     def run_once(self) -> int:
         """One sync run; returns the number of rows extracted (0 means the target is current)."""
+        from covermark.sources.store import scratch_path
+
         self.ensure_target()
-        current = self.table.read()
-        mark = self.watermark()
+        mark = self.table.watermark()
+        if mark is not None:
+            mark = F.lit(mark).cast(self.source.schema[self.spec.sync_col].dataType)
+            mark = self.spark.range(1).select(mark.alias("m")).first().m
         batch = incremental_extract(self.source, self.spec.sync_col, mark, self.spec.limit)
-        extracted = batch.count()
+        staged_path = scratch_path(self.spark, "sync-batch")
+        batch.write.parquet(staged_path)
+        staged = self.spark.read.parquet(staged_path)
+        extracted = staged.count()
         if extracted == 0:
             return 0
-        nxt = merge_upsert(current, batch, self.spec.keys, self.spec.sync_col)
-        new_mark = batch.agg(F.max(self.spec.sync_col)).first()[0]
-        self.table.commit(nxt, watermark=None if new_mark is None else str(new_mark), note=f"{extracted} rows")
+        new_mark = staged.agg(F.max(self.spec.sync_col)).first()[0]
+        self.table.append_delta(staged, new_mark)
+        if self.table.deltas() > self.spec.max_deltas:
+            self.table.compact()
         return extracted
 
     def run_until_current(self, max_runs: int = 10_000) -> int:

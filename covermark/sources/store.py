@@ -26,9 +26,9 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for intermediate tables: the session's checkpoint dir.
 
     On a cluster this must be set (``spark.checkpoint.dir`` or
-    ``SparkContext.setCheckpointDir``) to a folder every executor can reach.
-    When it is unset, which happens only in local runs, a local folder is made
-    and registered as the checkpoint dir.
+    ``SparkContext.setCheckpointDir``) to a folder every executor can reach;
+    without it the job stops rather than write to one machine's disk. Only a
+    local-mode session without one gets a fresh local folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -36,6 +36,8 @@ def work_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     import tempfile
 
     local = tempfile.mkdtemp(prefix="covermark-")
@@ -162,3 +164,4 @@ class VersionedTable:
         """Create version 0 as an empty table with ``schema`` when none exists."""
         if not self.exists():
             self.commit(self.spark.createDataFrame([], schema), None, "created")
+
