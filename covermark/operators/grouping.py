@@ -115,6 +115,8 @@ def number_rows(
     group = list(group)
     sort_keys = [_col(g) for g in group] + [_col(o) for o in order]
     ranged = df.repartitionByRange(n, *sort_keys).sortWithinPartitions(*sort_keys)
+    if not group:
+        return _number_whole_frame(ranged, df.columns, name, start)
 
     local_name = "__local"
     schema = StructType(
@@ -146,6 +148,32 @@ def number_rows(
     return joined.select(*[F.col(f"__num.`{c}`") for c in df.columns], value.alias(name))
 
 
+def _number_whole_frame(ranged: DataFrame, columns: Sequence[str], name: str, start: int) -> DataFrame:
+    """Consecutive numbers over range-partitioned, sorted rows, all in the JVM.
+
+    ``monotonically_increasing_id`` is the partition index shifted left by 33
+    bits plus the row's position in the partition, so after the sort it gives
+    each row its rank inside its partition. The rows are checkpointed so the
+    positions and the per-partition counts come from the same partitions; the
+    counts (one row per partition) become a small map literal of offsets.
+    """
+    spark = ranged.sparkSession
+    work_dir(spark)
+    positioned = ranged.select(
+        *columns,
+        F.spark_partition_id().alias("__part"),
+        F.monotonically_increasing_id().alias("__mid"),
+    ).checkpoint(eager=True)
+    counts = sorted((r["__part"], r["count"]) for r in positioned.groupBy("__part").count().collect())
+    offsets, total = [], 0
+    for part, count in counts:
+        offsets += [F.lit(part), F.lit(total)]
+        total += count
+    offset = F.create_map(*offsets)[F.col("__part")] if offsets else F.lit(0)
+    position = F.col("__mid") - F.shiftleft(F.col("__part").cast(LongType()), 33)
+    return positioned.select(*columns, (offset + position + start).cast(LongType()).alias(name))
+
+
 def _group_join_cond(group: Sequence[str]) -> Column:
     cond = F.col("__num.__part") == F.col("__off.__part")
     for g in group:
