@@ -435,3 +435,83 @@ def top_activity_policies(spark: SparkSession, root: str, k: int = 20) -> DataFr
         "policy_id",
         "rows",
     )
+
+
+# Loading tables
+
+
+def reload_staging_written_fact(spark: SparkSession, root: str, dest: str, as_of: str = AS_OF) -> int:
+    """Truncate and reload the staging written fact at ``dest``; returns its row count."""
+    from covermark.sources.store import reload_table
+
+    reload_table(staging_written_fact(spark, root, as_of), dest)
+    return spark.read.parquet(dest).count()
+
+
+def reload_event_tagged_written_fact(spark: SparkSession, root: str, dest: str) -> int:
+    """Truncate and reload the event-tagged staging fact at ``dest``; returns its row count."""
+    from covermark.sources.store import reload_table
+
+    reload_table(event_tagged_written_fact(spark, root), dest)
+    return spark.read.parquet(dest).count()
+
+
+def append_incremental_written_fact(spark: SparkSession, root: str, dest: str, as_of: str = AS_OF) -> int:
+    """Append to the fact at ``dest`` the versions it lacks; returns the rows appended (0 on a rerun).
+
+    The new rows are fixed in the work folder before the append, because
+    they are computed from the table they are appended to.
+    """
+    from covermark.sources.store import append_rows, scratch_path
+
+    t = _t(spark, root)
+    target = spark.read.parquet(dest) if _exists(spark, dest) else None
+    if target is None:
+        target = spark.createDataFrame([], wf.INCREMENTAL_FACT_SCHEMA)
+    rows = wf.incremental_fact_rows(
+        target, t.policy_version_premiums, t.policy_versions, t.policies, t.timezones, as_of
+    )
+    staged_path = scratch_path(spark, "incremental-fact")
+    rows.write.parquet(staged_path)
+    staged = spark.read.parquet(staged_path)
+    appended = staged.count()
+    if appended or target.isEmpty():
+        append_rows(staged, dest)
+    return appended
+
+
+def update_written_history(spark: SparkSession, root: str, history_root: str, now: str = AS_OF) -> int:
+    """Merge today's staging fact into the type-2 history at ``history_root``; returns the version written.
+
+    The history is a versioned table: each run writes the next state as a new
+    version and logs it, so readers always see a complete state.
+    """
+    from covermark.sources.store import VersionedTable
+
+    table = VersionedTable(spark, history_root)
+    history = table.read() if table.exists() else None
+    return table.commit(wf.merge_written_history(history, staging_written_fact(spark, root, now), now), note=now)
+
+
+def store_loss_ledger(spark: SparkSession, root: str, dest: str) -> None:
+    """Write the loss ledger at ``dest`` partitioned by accounting month, as the first stored state."""
+    from covermark.plans.ledger_maintenance import LedgerStore, NEW, STAMP_COLUMNS
+
+    ledger = loss_ledger(spark, root)
+    stamped = ledger.select(
+        *ledger.columns,
+        F.current_timestamp().cast("timestamp_ntz").alias(STAMP_COLUMNS[0]),
+        F.lit(NEW).alias(STAMP_COLUMNS[1]),
+        F.lit(None).cast("string").alias(STAMP_COLUMNS[2]),
+    )
+    LedgerStore(spark, dest).create(stamped)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    from pyspark.errors import AnalysisException
+
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except AnalysisException:
+        return False

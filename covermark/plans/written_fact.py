@@ -176,7 +176,7 @@ INCREMENTAL_FACT_SCHEMA = StructType(
 )
 
 
-def incremental_written_fact(
+def incremental_fact_rows(
     target: DataFrame | None,
     premiums: DataFrame,
     versions: DataFrame,
@@ -184,7 +184,7 @@ def incremental_written_fact(
     zones: DataFrame,
     as_of: str | _dt.datetime,
 ) -> DataFrame:
-    """The written fact after appending versions it does not hold yet.
+    """The rows the incremental written fact appends: versions the target does not hold yet.
 
     Rows follow the staging fact up to the same-day pick, with ends as stored
     and no empty-version filter. Only a policy's first surviving version
@@ -224,7 +224,24 @@ def incremental_written_fact(
     last_id = target.agg(F.max("row_id")).first()[0] or 0
     appended = surrogate_row_ids(fresh, ["policy_version_id", "endorsement_type"], start=last_id + 1)
     cols = [f.name for f in INCREMENTAL_FACT_SCHEMA.fields]
-    return target.select(*cols).unionByName(appended.select(*cols))
+    return appended.select(*cols)
+
+
+def incremental_written_fact(
+    target: DataFrame | None,
+    premiums: DataFrame,
+    versions: DataFrame,
+    policies: DataFrame,
+    zones: DataFrame,
+    as_of: str | _dt.datetime,
+) -> DataFrame:
+    """The written fact after appending the versions it does not hold yet (see ``incremental_fact_rows``)."""
+    spark = premiums.sparkSession
+    if target is None:
+        target = spark.createDataFrame([], INCREMENTAL_FACT_SCHEMA)
+    cols = [f.name for f in INCREMENTAL_FACT_SCHEMA.fields]
+    rows = incremental_fact_rows(target, premiums, versions, policies, zones, as_of)
+    return target.select(*cols).unionByName(rows)
 
 
 HISTORY_SCHEMA = StructType(

@@ -71,3 +71,24 @@ def test_history_closes_once_and_inserts_successor(spark):
     assert rows[2].etl_current_indicator and rows[2].etl_version_to is None
     history3 = wf.merge_written_history(history2, day2, "2024-08-01 00:00:00")
     assert history3.exceptAll(history2).count() == 0
+
+
+def test_load_jobs_write_and_rerun_cleanly(spark, sf001, tmp_path):
+    staging = str(tmp_path / "staging")
+    first = jobs.reload_staging_written_fact(spark, sf001, staging)
+    assert jobs.reload_staging_written_fact(spark, sf001, staging) == first
+    fact = str(tmp_path / "fact")
+    appended = jobs.append_incremental_written_fact(spark, sf001, fact)
+    assert appended > 0
+    assert jobs.append_incremental_written_fact(spark, sf001, fact) == 0
+    assert spark.read.parquet(fact).count() == appended
+    history = str(tmp_path / "history")
+    assert jobs.update_written_history(spark, sf001, history) == 0
+    assert jobs.update_written_history(spark, sf001, history) == 1
+    from covermark.sources.store import VersionedTable
+
+    states = VersionedTable(spark, history)
+    assert states.read().count() == spark.read.parquet(states.state_path(0)).count()
+    ledger = str(tmp_path / "ledger")
+    jobs.store_loss_ledger(spark, sf001, ledger)
+    assert any(p.name.startswith("accounting_month=") for p in (tmp_path / "ledger").iterdir())
