@@ -195,14 +195,17 @@ def incremental_fact_rows(
     spark = premiums.sparkSession
     if target is None:
         target = spark.createDataFrame([], INCREMENTAL_FACT_SCHEMA)
-    rows = _version_rows(premiums, versions, policies, zones)
-    ranked = dense_rank_rows(
-        rows.select("policy_id", "policy_version_id", "endorsement_type", "encrypted_policy_id",
-                    "start_date", "end_date", "annual_premium"),
-        ["policy_id"],
-        ["policy_version_id"],
-        "version_ordinal",
+    rows = _version_rows(premiums, versions, policies, zones).select(
+        "policy_id", "policy_version_id", "endorsement_type", "encrypted_policy_id",
+        "start_date", "end_date", "annual_premium",
     )
+    # Only rank 1 matters here: the policy's smallest surviving version id, a
+    # partial (map-side) minimum per policy. It is joined back on (policy,
+    # version), so a policy with very many versions spreads over many tasks.
+    first = rows.groupBy("policy_id").agg(F.min("policy_version_id").alias("policy_version_id"))
+    ranked = rows.join(
+        first.withColumn("__first", F.lit(True)), ["policy_id", "policy_version_id"], "left"
+    ).withColumn("version_ordinal", F.when(F.col("__first"), 1).otherwise(2))
     fresh = ranked.join(
         target.select("policy_version_id").distinct(), "policy_version_id", "left_anti"
     )
