@@ -196,5 +196,5 @@ def duplicate_activity_keys(activities: DataFrame) -> DataFrame:
 def delete_loaded_between(df: DataFrame, load_col: str, lo: str, hi: str) -> DataFrame:
     """Rows except those loaded in ``[lo, hi)``; rows with unknown load time stay."""
     t = F.col(load_col)
-    bad = (t >= as_timestamp(lo)) & (t < as_timestamp(hi))
-    return df.filter(~F.coalesce(bad, F.lit(False)))
+    # Written as an OR of simple comparisons so the Parquet reader can skip row groups.
+    return df.filter(t.isNull() | (t < as_timestamp(lo)) | (t >= as_timestamp(hi)))

@@ -116,7 +116,7 @@ def _money(c: Column) -> Column:
 
 def real_claims(claims: DataFrame) -> DataFrame:
     """Claims that are not test claims (a NULL test flag counts as real)."""
-    return claims.filter(~F.coalesce(F.col("test"), F.lit(False)))
+    return claims.filter(F.col("test").isNull() | ~F.col("test"))
 
 
 def _claim_ids(claims: DataFrame) -> DataFrame:
