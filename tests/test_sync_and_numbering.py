@@ -89,3 +89,58 @@ def test_streaming_restart_counts_each_id_once(spark, tmp_path):
     out = {r.policy_id: (r.written, r.activities) for r in streams.read_written_premium(spark, sink).collect()}
     assert out[7][0] == 15 and out[7][1] == 3
     assert out[8][1] == 1
+
+
+def test_earned_by_day_stream_restart(spark, tmp_path):
+    src = tmp_path / "earned"
+    schema = "policy_id long, accounting_date date, value decimal(18,6), created_at timestamp_ntz"
+    day = dt.date(2024, 2, 29)
+    d = Decimal
+    spark.createDataFrame([(1, day, d(2), None), (2, day, d(3), None)], schema).coalesce(1).write.parquet(
+        str(src / "part=1")
+    )
+    checkpoint, sink = str(tmp_path / "checkpoint"), str(tmp_path / "sink")
+    streams.run_to_end(streams.start_earned_by_day(spark, str(src / "*"), checkpoint, sink))
+    # A re-posted row counts again; a new policy on the same day adds to the distinct count.
+    spark.createDataFrame([(1, day, d(2), None), (3, day, d(-1), None)], schema).coalesce(1).write.parquet(
+        str(src / "part=2")
+    )
+    streams.run_to_end(streams.start_earned_by_day(spark, str(src / "*"), checkpoint, sink))
+    row = streams.read_earned_by_day(spark, sink).first()
+    assert row.earned == Decimal(6) and row.policies == 3
+
+
+def test_reserve_stream_counts_late_items(spark, tmp_path):
+    src = tmp_path / "changes"
+    schema = (
+        "id long, claim_id string, claim_item_id string, feature_id string, type string, amount decimal(18,6), "
+        "change_date timestamp_ntz, updated_at timestamp_ntz"
+    )
+    t = dt.datetime(2024, 4, 1, 9)
+    d = Decimal
+    spark.createDataFrame([(1, "C1", "I1", "f", "initial_reserve", d(100), t, t)], schema).coalesce(1).write.parquet(
+        str(src / "part=1")
+    )
+    checkpoint, sink = str(tmp_path / "checkpoint"), str(tmp_path / "sink")
+    streams.run_to_end(streams.start_reserve_changes(spark, str(src / "*"), checkpoint, sink))
+    spark.createDataFrame(
+        [(1, "C1", "I1", "f", "initial_reserve", d(100), t, t), (2, "C1", "I1", "f", "paid", d(-40), t, t)], schema
+    ).coalesce(1).write.parquet(str(src / "part=2"))
+    streams.run_to_end(streams.start_reserve_changes(spark, str(src / "*"), checkpoint, sink))
+    claims = spark.createDataFrame(
+        [(1, "C1", "open", "POL1", "CA", "US", 5, t, t, None, t)],
+        "id long, public_id string, status string, policy_public_id string, incident_state string, "
+        "incident_country string, submitting_user_id long, incident_date timestamp_ntz, submitted_at timestamp_ntz, "
+        "test boolean, updated_at timestamp_ntz",
+    )
+    # The item becomes known only after both changes were streamed.
+    items = spark.createDataFrame(
+        [(1, "I1", 1, None, "collision", "loss", None, None, None, t)],
+        "id long, public_id string, claim_id long, involved_vehicle_id long, feature_name string, item_type string, "
+        "expense_type string, expense_title string, payout_invoice_id long, updated_at timestamp_ntz",
+    )
+    out = streams.read_reserve_entries(spark, sink, items, claims)
+    assert out.count() == 2
+    totals = out.agg(F.sum("direct_losses_paid"), F.sum("unpaid_losses_reported")).first()
+    assert totals[0] == Decimal(40) and totals[1] == Decimal(60)
+    assert {r.feature_type for r in out.collect()} == {"collision"}
