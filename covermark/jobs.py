@@ -515,3 +515,8 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return True
     except AnalysisException:
         return False
+
+
+def loss_development_triangle(spark: SparkSession, root: str) -> DataFrame:
+    """Paid and incurred loss by accident month and months of development, with running totals."""
+    return loss_reports.loss_development_triangle(loss_ledger(spark, root))

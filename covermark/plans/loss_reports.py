@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType
 
@@ -339,3 +339,38 @@ def claim_incurred_quantiles(ledger: DataFrame, accuracy: int = 10_000) -> DataF
         F.col("q")[1].alias("p90"),
         F.col("q")[2].alias("p99"),
     )
+
+
+def loss_development_triangle(ledger: DataFrame) -> DataFrame:
+    """Paid and incurred loss per accident month and development month, with running totals.
+
+    The accident month is the month of the claim's time of loss; the
+    development month counts months from it to the entry's accounting
+    month (0 = same month). Each cell is summed once with a partial
+    aggregate; the running totals then run over a policy-free, bounded set
+    (one row per accident and development month).
+    """
+    cells = ledger.filter(F.col("time_of_loss").isNotNull()).groupBy(
+        F.trunc(F.to_date("time_of_loss"), "month").alias("accident_month"),
+        F.months_between(
+            F.trunc("accounting_date", "month"), F.trunc(F.to_date("time_of_loss"), "month")
+        ).cast("int").alias("development_month"),
+    ).agg(
+        F.sum("losses_paid_direct_net_of_salvage_subro").cast(MONEY).alias("paid"),
+        F.sum("losses_incurred_direct").cast(MONEY).alias("incurred"),
+        F.countDistinct("claim_public_id").alias("claims"),
+    )
+    running = (
+        Window.partitionBy("accident_month")
+        .orderBy("development_month")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return cells.select(
+        "accident_month",
+        "development_month",
+        "paid",
+        "incurred",
+        "claims",
+        F.sum("paid").over(running).cast(MONEY).alias("cumulative_paid"),
+        F.sum("incurred").over(running).cast(MONEY).alias("cumulative_incurred"),
+    )
