@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from covermark import jobs
-from oracle import duck, read_sql
+from sqlcheck import duck, read_sql
 
 
 def test_distinct_policies_within_five_percent(spark, sf01):

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from covermark import jobs
 from covermark.plans import written_fact as wf
-from oracle import duck
+from sqlcheck import duck
 
 
 def test_supersede_and_archive(spark, sf001):
