@@ -8,9 +8,11 @@ from covermark.operators.grouping import (
 )
 from covermark.operators.joins import (
     checked_broadcast,
+    hot_keys,
     lookup_join,
     null_safe_condition,
     null_safe_join,
+    split_hot_join,
 )
 from covermark.operators.keys import surrogate_row_ids
 from covermark.operators.shape import align_union, stack_sections
@@ -20,11 +22,13 @@ __all__ = [
     "checked_broadcast",
     "dense_rank_rows",
     "duplicate_keys",
+    "hot_keys",
     "latest_per_key",
     "lookup_join",
     "null_safe_condition",
     "null_safe_join",
     "number_rows",
+    "split_hot_join",
     "stack_sections",
     "surrogate_row_ids",
 ]

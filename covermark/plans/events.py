@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from covermark.functions.dates import local_time
 from covermark.operators.grouping import number_rows
-from covermark.operators.joins import null_safe_join
+from covermark.operators.joins import hot_keys, null_safe_join, split_hot_join
 from covermark.plans.endorsements import with_zones
 
 # Activity name -> policy event. Other activities are not policy events.
@@ -47,6 +47,8 @@ def policy_events(activities: DataFrame, policies: DataFrame, zones: DataFrame)
 
     Activities are reduced to distinct (policy, effective time, event) before
     the join with policies, so repeated rows never cross the shuffle twice.
+    Policies holding a large share of the log join through a broadcast of
+    their own few policy rows, so they are not gathered in one task.
     """
     a = (
         activities.select("policy_id", _event_of(F.col("activity")).alias("event_type"), "effective_date")
@@ -54,7 +56,8 @@ def policy_events(activities: DataFrame, policies: DataFrame, zones: DataFrame)
         .distinct()
     )
     p = with_zones(policies.select(F.col("id").alias("policy_id"), "state"), zones)
-    dated = a.join(p.select("policy_id", "timezone"), "policy_id").select(
+    hot = hot_keys(activities.select("policy_id"), "policy_id")
+    dated = split_hot_join(a, p.select("policy_id", "timezone"), "policy_id", hot).select(
         "policy_id",
         F.to_date(local_time(F.col("effective_date"), F.col("timezone"))).alias("event_date"),
         "event_type",

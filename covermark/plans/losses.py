@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from covermark.functions.money import MONEY
-from covermark.operators.joins import lookup_join
+from covermark.operators.joins import hot_keys, lookup_join
 
 # The ten base measures of a ledger entry, in ledger column order.
 BASE_MEASURES = (
@@ -146,7 +146,7 @@ def claim_context(claims: DataFrame, policies: DataFrame) -> DataFrame:
         F.col("id").alias("policy_internal_id"),
         F.col("effective_date").alias("policy_effective_date"),
     )
-    joined = lookup_join(c, p, "policy")
+    joined = lookup_join(c, p, "policy", hot_keys(c.select("policy"), "policy"))
     return joined.select(
         "claim_internal_id",
         "claim_public_id",

@@ -26,7 +26,7 @@ from pyspark.sql.types import (
 from covermark.functions.dates import as_timestamp, local_time, midnights_crossed
 from covermark.functions.money import MONEY, prorate
 from covermark.operators.grouping import dense_rank_rows, latest_per_key, number_rows
-from covermark.operators.joins import null_safe_join
+from covermark.operators.joins import hot_keys, null_safe_join, split_hot_join
 from covermark.operators.keys import surrogate_row_ids
 from covermark.plans.endorsements import endorsement_lines, latest_calculation, with_zones
 from covermark.plans.events import tag_rows_with_events
@@ -57,7 +57,9 @@ def _version_rows(
         F.col("renewal_date").alias("policy_renewal_date"),
         F.col("premium").alias("policy_premium"),
     )
-    rows = with_zones(rows.join(p, "policy_id"), zones)
+    # A policy with a large share of the versions joins its one policy row by broadcast.
+    hot = hot_keys(versions.select("policy_id"), "policy_id")
+    rows = with_zones(split_hot_join(rows, p, "policy_id", hot), zones)
     rows = rows.withColumn(
         "start_date_local", F.to_date(local_time(F.col("start_date"), F.col("timezone")))
     )

@@ -144,3 +144,19 @@ def test_reserve_stream_counts_late_items(spark, tmp_path):
     totals = out.agg(F.sum("direct_losses_paid"), F.sum("unpaid_losses_reported")).first()
     assert totals[0] == Decimal(40) and totals[1] == Decimal(60)
     assert {r.feature_type for r in out.collect()} == {"collision"}
+
+
+def test_split_hot_join_matches_plain_join(spark):
+    from covermark.operators.joins import hot_keys, split_hot_join
+
+    rnd = random.Random(11)
+    big = spark.createDataFrame(
+        [(0 if rnd.random() < 0.5 else rnd.choice([None, *range(1, 40)]), i) for i in range(2000)], "k long, v long"
+    )
+    dim = spark.createDataFrame([(k, f"d{k}") for k in range(0, 30)], "k long, name string")
+    hot = hot_keys(big, "k", min_share=0.1)
+    assert hot == [0]
+    for how in ("inner", "left"):
+        got = split_hot_join(big, dim, "k", hot, how)
+        assert got.exceptAll(big.join(dim, "k", how)).count() == 0
+        assert got.count() == big.join(dim, "k", how).count()
