@@ -291,11 +291,15 @@ def loss_ratio_by_state_month(earned: DataFrame, policies: DataFrame, ledger: Da
     join, so the join sees one row per state and month.
     """
     p = policies.select(F.col("id").alias("policy_id"), clean_state(F.col("state")).alias("state"))
+    # Earned postings are summed per policy and month before the policy join,
+    # so a policy that posts daily reaches the join as one row per month.
+    per_policy = earned.groupBy("policy_id", F.trunc("accounting_date", "month").alias("month")).agg(
+        F.sum("value").alias("earned")
+    )
     e = (
-        earned.select("policy_id", "accounting_date", "value")
-        .join(p, "policy_id", "left")
-        .groupBy("state", F.trunc("accounting_date", "month").alias("month"))
-        .agg(F.sum("value").cast(MONEY).alias("earned"))
+        per_policy.join(p, "policy_id", "left")
+        .groupBy("state", "month")
+        .agg(F.sum("earned").cast(MONEY).alias("earned"))
     )
     i = ledger.groupBy(
         clean_state(F.col("state_claim_occurred")).alias("state"), F.trunc("accounting_date", "month").alias("month")
