@@ -21,6 +21,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
@@ -114,9 +115,14 @@ def number_rows(
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     group = list(group)
     sort_keys = [_col(g) for g in group] + [_col(o) for o in order]
-    ranged = df.repartitionByRange(n, *sort_keys).sortWithinPartitions(*sort_keys)
+    # The range partitioner samples its input in a job of its own before the
+    # shuffle; keeping the input for the two passes computes it once.
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    ranged = kept.repartitionByRange(n, *sort_keys).sortWithinPartitions(*sort_keys)
     if not group:
-        return _number_whole_frame(ranged, df.columns, name, start)
+        numbered = _number_whole_frame(ranged, df.columns, name, start)
+        kept.unpersist()
+        return numbered
 
     local_name = "__local"
     schema = StructType(
@@ -129,6 +135,7 @@ def number_rows(
     # cuts the lineage, so a lost executor does not re-run the numbering.
     work_dir(spark)
     numbered = ranged.mapInPandas(_local_numbers(group, local_name), schema).checkpoint(eager=True)
+    kept.unpersist()
 
     blocks = numbered.groupBy("__part", *group).agg(F.max(local_name).alias("count"))
     prior = Window.partitionBy(*group).orderBy("__part").rowsBetween(
