@@ -20,7 +20,14 @@ from pyspark.sql import functions as F
 
 from covermark.functions.dates import as_date, as_timestamp
 from covermark.functions.money import MONEY
-from covermark.plans.losses import MEASURES, TRANSACTION_KEY, read_ledger, write_ledger
+from covermark.plans.losses import (
+    MEASURES,
+    PARTITION_COLUMN,
+    TRANSACTION_KEY,
+    accounting_window,
+    read_ledger,
+    write_ledger,
+)
 from covermark.sources.store import backup_table
 
 NEW, NEGATION, UPDATE = "new", "negation", "update"
@@ -67,13 +74,11 @@ def entries_to_load(
     """
     if watermark is None:
         watermark = watermark_value(stored)
-    today = F.to_date(as_timestamp(now))
-    window = F.col("accounting_date") < today
-    if watermark is not None:
-        window = window & (F.col("accounting_date") > as_date(watermark))
+    today = _date_of(now)
     keys = [*TRANSACTION_KEY, "accounting_date"]
-    candidates = fresh.filter(window)
-    present = stored.filter(window).select(*keys).distinct()
+    candidates = fresh.filter(accounting_window(fresh, after=watermark, before=today))
+    # Only the stored months inside the load window are read.
+    present = stored.filter(accounting_window(stored, after=watermark, before=today)).select(*keys).distinct()
     unseen = candidates.join(present, keys, "left_anti")
     return _stamp(unseen, now, NEW)
 
@@ -89,8 +94,7 @@ def transaction_totals(ledger: DataFrame, cutoff: str | _dt.date, inclusive: boo
     Repeated rows count each time. ``inclusive`` keeps rows dated on the
     cut-off itself.
     """
-    cut = as_date(cutoff)
-    keep = F.col("accounting_date") <= cut if inclusive else F.col("accounting_date") < cut
+    keep = accounting_window(ledger, through=cutoff) if inclusive else accounting_window(ledger, before=cutoff)
     return (
         ledger.filter(keep)
         .groupBy(*TRANSACTION_KEY)
@@ -181,10 +185,11 @@ class LedgerStore:
         return read_ledger(self.spark, self.path)
 
     def append(self, rows: DataFrame) -> None:
-        write_ledger(rows.select(*self.read().columns), self.path, "append")
+        columns = [c for c in self.read().columns if c != PARTITION_COLUMN]
+        write_ledger(rows.select(*columns), self.path, "append")
 
     def create(self, rows: DataFrame) -> None:
-        write_ledger(rows, self.path, "errorifexists")
+        write_ledger(rows.drop(PARTITION_COLUMN), self.path, "errorifexists")
 
     def backup(self, dest: str) -> tuple[int, int]:
         """Copy the ledger to ``dest`` and return (source rows, backup rows), which must be equal."""

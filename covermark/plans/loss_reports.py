@@ -21,12 +21,12 @@ from covermark.functions.dates import as_date, quarter_end
 from covermark.functions.money import MONEY
 from covermark.operators.grouping import latest_per_key
 from covermark.operators.shape import align_union
-from covermark.plans.losses import MEASURES
+from covermark.plans.losses import MEASURES, accounting_window
 
 
 def in_period(ledger: DataFrame, start: str | _dt.date, end: str | _dt.date) -> DataFrame:
-    """Rows with ``start <= accounting_date <= end``; on a month-partitioned ledger this prunes files."""
-    return ledger.filter(F.col("accounting_date").between(as_date(start), as_date(end)))
+    """Rows with ``start <= accounting_date <= end``; on a month-partitioned ledger only those months are read."""
+    return ledger.filter(accounting_window(ledger, from_=start, through=end))
 
 
 def eligible_claims(

@@ -451,16 +451,56 @@ def ledger_by_reporting_code(ledger: DataFrame) -> DataFrame:
     )
 
 
+# The partition column of a stored ledger: the accounting month as text, 'yyyy-MM'.
+PARTITION_COLUMN = "accounting_month"
+
+
 def write_ledger(ledger: DataFrame, path: str, mode: str = "append") -> None:
-    """Write ledger rows partitioned by accounting month, so period reports prune to their months."""
+    """Write ledger rows partitioned by accounting month, so date windows read only their months."""
     (
-        ledger.withColumn("accounting_month", F.date_format("accounting_date", "yyyy-MM"))
+        ledger.withColumn(PARTITION_COLUMN, F.date_format("accounting_date", "yyyy-MM"))
         .write.mode(mode)
-        .partitionBy("accounting_month")
+        .partitionBy(PARTITION_COLUMN)
         .parquet(path)
     )
 
 
 def read_ledger(spark, path: str) -> DataFrame:
-    """Read a ledger written by ``write_ledger``, without its partition column."""
-    return spark.read.parquet(path).drop("accounting_month")
+    """Read a ledger written by ``write_ledger``; its month column stays, for pruning."""
+    return spark.read.parquet(path).withColumn(PARTITION_COLUMN, F.col(PARTITION_COLUMN).cast("string"))
+
+
+def accounting_window(
+    ledger: DataFrame,
+    after=None,
+    before=None,
+    from_=None,
+    through=None,
+) -> Column:
+    """Rows whose accounting date is after / before / from / through the given dates.
+
+    When the ledger carries its month partition column, the same bounds are
+    also stated on the month, so a stored ledger reads only the months in the
+    window instead of every file.
+    """
+    from covermark.functions.dates import as_date
+
+    d = F.col("accounting_date")
+    cond = F.lit(True)
+    low = after if after is not None else from_
+    high = before if before is not None else through
+    if after is not None:
+        cond = cond & (d > as_date(after))
+    if from_ is not None:
+        cond = cond & (d >= as_date(from_))
+    if before is not None:
+        cond = cond & (d < as_date(before))
+    if through is not None:
+        cond = cond & (d <= as_date(through))
+    if PARTITION_COLUMN in ledger.columns:
+        month = F.col(PARTITION_COLUMN)
+        if low is not None:
+            cond = cond & (month >= F.date_format(as_date(low), "yyyy-MM"))
+        if high is not None:
+            cond = cond & (month <= F.date_format(as_date(high), "yyyy-MM"))
+    return cond

@@ -207,3 +207,19 @@ def test_reconcile_negate_restate_repair(spark):
     before = store.read().count()
     lm.repair_ledger(store, fresh, "2025-01-02 06:00:00", "ledger mismatch", "2024-07-01", scratch_path(spark, "b2"))
     assert store.read().count() == before
+
+
+def test_stored_ledger_reads_only_window_months(spark):
+    rows = [
+        _ledger_row("C1", "reserve", 1, dt.date(2024, 1, 15), 5, dt.datetime(2024, 1, 16, 6)),
+        _ledger_row("C1", "reserve", 2, dt.date(2024, 5, 3), 7, dt.datetime(2024, 5, 4, 6)),
+    ]
+    store = lm.LedgerStore(spark, scratch_path(spark, "test-ledger"))
+    store.create(_frame(spark, rows))
+    from covermark.plans.loss_reports import in_period
+
+    period = in_period(store.read(), "2024-05-01", "2024-05-31")
+    plan = period._jdf.queryExecution().executedPlan().toString()
+    partition_filters = plan[plan.index("PartitionFilters: [") :].split("]")[0]
+    assert "accounting_month" in partition_filters and "2024-05" in partition_filters
+    assert [r.transaction_id for r in period.collect()] == [2]
