@@ -160,3 +160,20 @@ def test_split_hot_join_matches_plain_join(spark):
         got = split_hot_join(big, dim, "k", hot, how)
         assert got.exceptAll(big.join(dim, "k", how)).count() == 0
         assert got.count() == big.join(dim, "k", how).count()
+
+
+def test_batch_sink_compaction_keeps_reads_equal(spark, tmp_path):
+    from covermark.streaming.sink import BatchSink
+
+    sink = BatchSink(spark, str(tmp_path / "sink"), ["k"])
+    write = sink.writer()
+    schema = "k long, v long"
+    write(spark.createDataFrame([(1, 10), (2, 20)], schema), 0)
+    write(spark.createDataFrame([(1, 11)], schema), 1)
+    before = sorted(tuple(r) for r in sink.read().collect())
+    assert before == [(1, 11), (2, 20)]
+    assert sink.compact() == 1
+    write(spark.createDataFrame([(2, 21), (3, 30)], schema), 2)
+    assert sorted(tuple(r) for r in sink.read().collect()) == [(1, 11), (2, 21), (3, 30)]
+    assert sink.compact() == 2
+    assert sorted(tuple(r) for r in sink.read().collect()) == [(1, 11), (2, 21), (3, 30)]
