@@ -480,17 +480,14 @@ def append_incremental_written_fact(spark: SparkSession, root: str, dest: str, a
     return appended
 
 
-def update_written_history(spark: SparkSession, root: str, history_root: str, now: str = AS_OF) -> int:
-    """Merge today's staging fact into the type-2 history at ``history_root``; returns the version written.
+def update_written_history(spark: SparkSession, root: str, history_root: str, now: str = AS_OF) -> tuple[int, int]:
+    """Merge today's staging fact into the type-2 history at ``history_root``.
 
-    The history is a versioned table: each run writes the next state as a new
-    version and logs it, so readers always see a complete state.
+    Returns (rows inserted, rows closed). The history is append-only
+    (inserted rows and closings), so a run writes only what changed and a
+    rerun with unchanged staging writes nothing.
     """
-    from covermark.sources.store import VersionedTable
-
-    table = VersionedTable(spark, history_root)
-    history = table.read() if table.exists() else None
-    return table.commit(wf.merge_written_history(history, staging_written_fact(spark, root, now), now), note=now)
+    return wf.WrittenHistoryStore(spark, history_root).update(staging_written_fact(spark, root, now), now)
 
 
 def store_loss_ledger(spark: SparkSession, root: str, dest: str) -> None:

@@ -288,6 +288,60 @@ def _history_rows(staging: DataFrame, now: str | _dt.datetime) -> DataFrame:
     )
 
 
+HISTORY_KEY = ["policy_version_id", "endorsement_type"]
+HISTORY_GROUP = ["policy_id", "endorsement_type"]
+
+
+def written_history_changes(
+    history: DataFrame, staging: DataFrame, now: str | _dt.datetime
+) -> tuple[DataFrame, DataFrame]:
+    """What a history merge changes: the rows to insert and the rows to close.
+
+    Inserted rows are staging rows of versions the history lacks; per policy
+    and type only the highest version id is current. Closings are
+    (policy_version_id, endorsement_type, closed_at) for current rows that a
+    higher version now supersedes. The highest version per group is a partial
+    aggregate, and both joins against it stay spread: current rows are at
+    most one per group, and inserted rows meet it on (group, version).
+    """
+    candidates = _history_rows(staging, now)
+    new = null_safe_join(candidates, history.select(*HISTORY_KEY), HISTORY_KEY, "left_anti")
+    top = (
+        history.select(*HISTORY_GROUP, "policy_version_id")
+        .unionByName(new.select(*HISTORY_GROUP, "policy_version_id"))
+        .groupBy(*HISTORY_GROUP)
+        .agg(F.max("policy_version_id").alias("policy_version_id"))
+    )
+    now_ts = as_timestamp(now)
+    current = history.filter(F.col("etl_current_indicator")).select(*HISTORY_GROUP, "policy_version_id")
+    closings = (
+        null_safe_join(current, top.withColumnRenamed("policy_version_id", "__top"), HISTORY_GROUP, "inner")
+        .filter(F.col("policy_version_id") < F.col("__top"))
+        .select(*HISTORY_KEY, now_ts.alias("closed_at"))
+    )
+    flagged = null_safe_join(
+        new, top.withColumn("__is_top", F.lit(True)), HISTORY_GROUP + ["policy_version_id"], "left"
+    )
+    is_top = F.coalesce(F.col("__is_top"), F.lit(False))
+    inserted = flagged.select(
+        *candidates.columns,
+        F.when(is_top, F.lit(None).cast(TimestampNTZType())).otherwise(now_ts).alias("etl_version_to"),
+        is_top.alias("etl_current_indicator"),
+    )
+    return inserted.select(*HISTORY_SCHEMA.fieldNames()), closings
+
+
+def apply_closings(history: DataFrame, closings: DataFrame) -> DataFrame:
+    """History rows with their closings applied: closed rows end at their closing time, not current."""
+    joined = null_safe_join(history, closings, HISTORY_KEY, "left")
+    closed = F.col("closed_at").isNotNull()
+    return joined.select(
+        *[c for c in HISTORY_SCHEMA.fieldNames() if c not in ("etl_version_to", "etl_current_indicator")],
+        F.when(closed, F.col("closed_at")).otherwise(F.col("etl_version_to")).alias("etl_version_to"),
+        F.when(closed, F.lit(False)).otherwise(F.col("etl_current_indicator")).alias("etl_current_indicator"),
+    ).select(*HISTORY_SCHEMA.fieldNames())
+
+
 def merge_written_history(
     history: DataFrame | None, staging: DataFrame, now: str | _dt.datetime
 ) -> DataFrame:
@@ -299,36 +353,66 @@ def merge_written_history(
     type are separate key columns. Rerunning with unchanged staging returns
     the history unchanged.
     """
-    spark = staging.sparkSession
     if history is None:
-        history = spark.createDataFrame([], HISTORY_SCHEMA)
-    keys = ["policy_version_id", "endorsement_type"]
-    group = ["policy_id", "endorsement_type"]
-    candidates = _history_rows(staging, now)
-    new = null_safe_join(candidates, history.select(*keys), keys, "left_anti")
-    top = (
-        history.select(*group, "policy_version_id")
-        .unionByName(new.select(*group, "policy_version_id"))
-        .groupBy(*group)
-        .agg(F.max("policy_version_id").alias("top_version_id"))
-    )
-    now_ts = as_timestamp(now)
-    old = null_safe_join(history, top, group, "left")
-    closing = F.col("etl_current_indicator") & (F.col("policy_version_id") < F.col("top_version_id"))
-    old = old.select(
-        *[c for c in HISTORY_SCHEMA.fieldNames() if c not in ("etl_version_to", "etl_current_indicator")],
-        F.when(closing, now_ts).otherwise(F.col("etl_version_to")).alias("etl_version_to"),
-        F.when(closing, F.lit(False)).otherwise(F.col("etl_current_indicator")).alias("etl_current_indicator"),
-    )
-    inserted = null_safe_join(new, top, group, "left")
-    current = F.col("policy_version_id") == F.col("top_version_id")
-    inserted = inserted.select(
-        *candidates.columns,
-        F.when(current, F.lit(None).cast(TimestampNTZType())).otherwise(now_ts).alias("etl_version_to"),
-        current.alias("etl_current_indicator"),
-    )
-    cols = HISTORY_SCHEMA.fieldNames()
-    return old.select(*cols).unionByName(inserted.select(*cols))
+        history = staging.sparkSession.createDataFrame([], HISTORY_SCHEMA)
+    inserted, closings = written_history_changes(history, staging, now)
+    return apply_closings(history, closings).unionByName(inserted)
+
+
+class WrittenHistoryStore:
+    """The written history kept append-only: inserted rows and closings in two folders.
+
+    ``<root>/rows/`` holds every inserted history row and ``<root>/closings/``
+    every (version, type, closed_at); reading applies the closings. A daily
+    merge therefore appends only what changed instead of rewriting the
+    history. Rows are appended before their closings; a run that stops
+    between the two is completed by the next run, which finds the same
+    rows still current and closes them.
+    """
+
+    def __init__(self, spark, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _read(self, name: str, schema):
+        from pyspark.errors import AnalysisException
+
+        try:
+            return self.spark.read.schema(schema).parquet(f"{self.root}/{name}")
+        except AnalysisException:
+            return None
+
+    def read(self) -> DataFrame:
+        rows = self._read("rows", HISTORY_SCHEMA)
+        if rows is None:
+            return self.spark.createDataFrame([], HISTORY_SCHEMA)
+        closings = self._read("closings", CLOSINGS_SCHEMA)
+        return rows if closings is None else apply_closings(rows, closings)
+
+    def update(self, staging: DataFrame, now: str | _dt.datetime) -> tuple[int, int]:
+        """Merge ``staging``; returns (rows inserted, rows closed). A rerun with the same staging is (0, 0)."""
+        from covermark.sources.store import scratch_path
+
+        inserted, closings = written_history_changes(self.read(), staging, now)
+        counts = []
+        for name, frame in (("rows", inserted), ("closings", closings)):
+            staged_path = scratch_path(self.spark, f"history-{name}")
+            frame.write.parquet(staged_path)
+            staged = self.spark.read.parquet(staged_path)
+            n = staged.count()
+            if n or self._read(name, staged.schema) is None:
+                staged.write.mode("append").parquet(f"{self.root}/{name}")
+            counts.append(n)
+        return counts[0], counts[1]
+
+
+CLOSINGS_SCHEMA = StructType(
+    [
+        StructField("policy_version_id", LongType()),
+        StructField("endorsement_type", StringType()),
+        StructField("closed_at", TimestampNTZType()),
+    ]
+)
 
 
 def supersede_version(

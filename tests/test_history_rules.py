@@ -47,7 +47,7 @@ def test_history_rerun_is_a_no_op(spark, sf001):
     assert current.filter("count > 1").count() == 0
 
 
-def test_history_closes_once_and_inserts_successor(spark):
+def test_history_closes_once_and_inserts_successor(spark, tmp_path):
     schema = (
         "row_id long, policy_id long, encrypted_policy_id string, policy_version_id long, endorsement_type string, "
         "version_effective_date_from timestamp_ntz, version_effective_date_to timestamp_ntz, currency string, "
@@ -71,6 +71,11 @@ def test_history_closes_once_and_inserts_successor(spark):
     assert rows[2].etl_current_indicator and rows[2].etl_version_to is None
     history3 = wf.merge_written_history(history2, day2, "2024-08-01 00:00:00")
     assert history3.exceptAll(history2).count() == 0
+    store = wf.WrittenHistoryStore(spark, str(tmp_path / "history"))
+    assert store.update(day1, "2024-06-01 00:00:00") == (1, 0)
+    assert store.update(day2, "2024-07-01 00:00:00") == (1, 1)
+    assert store.update(day2, "2024-08-01 00:00:00") == (0, 0)
+    assert store.read().exceptAll(history2).count() == 0
 
 
 def test_load_jobs_write_and_rerun_cleanly(spark, sf001, tmp_path):
@@ -83,12 +88,12 @@ def test_load_jobs_write_and_rerun_cleanly(spark, sf001, tmp_path):
     assert jobs.append_incremental_written_fact(spark, sf001, fact) == 0
     assert spark.read.parquet(fact).count() == appended
     history = str(tmp_path / "history")
-    assert jobs.update_written_history(spark, sf001, history) == 0
-    assert jobs.update_written_history(spark, sf001, history) == 1
-    from covermark.sources.store import VersionedTable
-
-    states = VersionedTable(spark, history)
-    assert states.read().count() == spark.read.parquet(states.state_path(0)).count()
+    inserted, closed = jobs.update_written_history(spark, sf001, history)
+    assert inserted > 0
+    assert jobs.update_written_history(spark, sf001, history) == (0, 0)
+    stored = wf.WrittenHistoryStore(spark, history).read()
+    expected = wf.merge_written_history(None, jobs.staging_written_fact(spark, sf001), "2025-01-01 00:00:00")
+    assert stored.count() == expected.count() and stored.exceptAll(expected).count() == 0
     ledger = str(tmp_path / "ledger")
     jobs.store_loss_ledger(spark, sf001, ledger)
     assert any(p.name.startswith("accounting_month=") for p in (tmp_path / "ledger").iterdir())
