@@ -74,7 +74,7 @@ def _r(x: Column, places: int) -> Column:
     return F.round(x, places)
 
 
-def _checks(profile: str) -> list[tuple[str, Column, str]]:
+def _audit_rules(profile: str) -> list[tuple[str, Column, str]]:
     """(label, failed condition, amount column) per check, for one profile."""
     w, e, u = F.col("w"), F.col("e"), F.col("u")
     nc, act, inact, flat = F.col("not_cancelled"), F.col("active"), F.col("inactive"), F.col("flat")
@@ -140,7 +140,7 @@ def premium_audit(
         (F.col("w") - F.col("e")).cast(MONEY).alias("d"),
         *[F.coalesce(F.col(c), F.lit(False)).alias(c) for c in ("not_cancelled", "active", "inactive", "flat")],
     )
-    checks = [c for c in _checks(profile) if rules is None or c[0] in rules]
+    checks = [c for c in _audit_rules(profile) if rules is None or c[0] in rules]
     arr = F.array(
         *[
             F.struct(F.lit(label).alias("err_type"), F.col(amount).cast(MONEY).alias("sum_of_type"),
