@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from covermark.functions.money import MONEY
-from covermark.operators.joins import hot_keys, lookup_join
+from covermark.operators.joins import hot_keys, lookup_join, split_hot_join
 
 # The ten base measures of a ledger entry, in ledger column order.
 BASE_MEASURES = (
@@ -175,6 +175,7 @@ def _reserve_rows(changes: DataFrame, items: DataFrame) -> DataFrame:
         ),
         i,
         "claim_item_id",
+        hot_keys(changes.select("claim_item_id"), "claim_item_id"),
     )
     a = F.coalesce(F.col("amount"), F.lit(0)).cast(MONEY)
     settled = F.col("type").isin(*SETTLED_TYPES)
@@ -233,9 +234,14 @@ def _subrogation_rows(logs: DataFrame) -> DataFrame:
     )
 
 
-def _with_claim_ids(rows: DataFrame, claims: DataFrame) -> DataFrame:
-    """Rows of real claims, by claim public id, with the claim's internal id."""
-    return rows.join(_claim_ids(claims), "claim_public_id")
+def _with_claim_ids(rows: DataFrame, claims: DataFrame, hot: list) -> DataFrame:
+    """Rows of real claims, by claim public id, with the claim's internal id; ``hot`` keys join by broadcast."""
+    return split_hot_join(rows, _claim_ids(claims), "claim_public_id", hot)
+
+
+def _hot_claims(source: DataFrame, column: str) -> list:
+    """Claim public ids holding a large share of a source table's rows."""
+    return hot_keys(source.select(column), column)
 
 
 def reserve_entries(changes: DataFrame, items: DataFrame, claims: DataFrame) -> DataFrame:
@@ -245,19 +251,19 @@ def reserve_entries(changes: DataFrame, items: DataFrame, claims: DataFrame) ->
     unpaid reserve and into paid. An expense item without an expense type
     reaches no measure. Repeated source rows each give an entry.
     """
-    rows = _with_claim_ids(_reserve_rows(changes, items), claims)
+    rows = _with_claim_ids(_reserve_rows(changes, items), claims, _hot_claims(changes, "claim_id"))
     return rows.select(*ENTRY_KEYS, *BASE_MEASURES[:6])
 
 
 def fee_entries(fees: DataFrame, claims: DataFrame) -> DataFrame:
     """Adjuster fees as adjusting expense; the cover is the first piece of the grouping key."""
-    rows = _with_claim_ids(_fee_rows(fees), claims)
+    rows = _with_claim_ids(_fee_rows(fees), claims, _hot_claims(fees, "claim_public_id"))
     return rows.select(*ENTRY_KEYS, "adjusting_direct_lae_paid", "adjusting_direct_unpaid_lae_reported")
 
 
 def subrogation_entries(logs: DataFrame, claims: DataFrame) -> DataFrame:
     """Received and anticipated subrogation per log entry; unchanged amounts count as 0."""
-    rows = _with_claim_ids(_subrogation_rows(logs), claims)
+    rows = _with_claim_ids(_subrogation_rows(logs), claims, _hot_claims(logs, "claim_public_id"))
     return rows.select(*ENTRY_KEYS, "subro_received_direct", "subro_anticipated_direct")
 
 
@@ -414,7 +420,12 @@ def loss_ledger(
         "policy",
         "policy_internal_id",
     ]
-    public_part = stacked.join(ctx.select("claim_public_id", *ctx_cols), "claim_public_id")
+    hot = sorted(
+        set(_hot_claims(changes, "claim_id"))
+        | set(_hot_claims(fees, "claim_public_id"))
+        | set(_hot_claims(logs, "claim_public_id"))
+    )
+    public_part = split_hot_join(stacked, ctx.select("claim_public_id", *ctx_cols), "claim_public_id", hot)
     salvage = _salvage_rows(vehicles, items)
     salvage = salvage.select(
         *[c for c in cols if c != "claim_public_id"],
