@@ -366,15 +366,17 @@ def loss_development_triangle(ledger: DataFrame) -> DataFrame:
     )
     running = (
         Window.partitionBy("accident_month")
-        .orderBy("development_month")
+        .orderBy(F.col("development_month").asc_nulls_last())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    # Entries without an accounting date form their own cell, outside the running totals.
+    placed = F.col("development_month").isNotNull()
     return cells.select(
         "accident_month",
         "development_month",
         "paid",
         "incurred",
         "claims",
-        F.sum("paid").over(running).cast(MONEY).alias("cumulative_paid"),
-        F.sum("incurred").over(running).cast(MONEY).alias("cumulative_incurred"),
+        F.when(placed, F.sum("paid").over(running)).cast(MONEY).alias("cumulative_paid"),
+        F.when(placed, F.sum("incurred").over(running)).cast(MONEY).alias("cumulative_incurred"),
     )

@@ -1,5 +1,6 @@
 -- Loss development triangle over a relation named loss_ledger: paid and incurred per accident
--- month and development month, with running totals along development.
+-- month and development month, with running totals along development; entries without an
+-- accounting date form their own cell outside the running totals.
 WITH cells AS (
     SELECT CAST(date_trunc('month', CAST(time_of_loss AS DATE)) AS DATE) AS accident_month,
            CAST(date_diff('month', date_trunc('month', CAST(time_of_loss AS DATE)),
@@ -11,8 +12,10 @@ WITH cells AS (
     GROUP BY 1, 2
 )
 SELECT accident_month, development_month, paid, incurred, claims,
-       CAST(sum(paid) OVER (PARTITION BY accident_month ORDER BY development_month) AS DECIMAL(38, 6))
-           AS cumulative_paid,
-       CAST(sum(incurred) OVER (PARTITION BY accident_month ORDER BY development_month) AS DECIMAL(38, 6))
-           AS cumulative_incurred
+       CASE WHEN development_month IS NOT NULL THEN CAST(sum(paid) OVER (
+           PARTITION BY accident_month ORDER BY development_month NULLS LAST
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(38, 6)) END AS cumulative_paid,
+       CASE WHEN development_month IS NOT NULL THEN CAST(sum(incurred) OVER (
+           PARTITION BY accident_month ORDER BY development_month NULLS LAST
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(38, 6)) END AS cumulative_incurred
 FROM cells
