@@ -441,19 +441,19 @@ def top_activity_policies(spark: SparkSession, root: str, k: int = 20) -> DataFr
 
 
 def reload_staging_written_fact(spark: SparkSession, root: str, dest: str, as_of: str = AS_OF) -> int:
-    """Truncate and reload the staging written fact at ``dest``; returns its row count."""
-    from covermark.sources.store import reload_table
+    """Truncate and reload the staging written fact at ``dest`` (a versioned table); returns its row count."""
+    from covermark.sources.store import VersionedTable, reload_table
 
     reload_table(staging_written_fact(spark, root, as_of), dest)
-    return spark.read.parquet(dest).count()
+    return VersionedTable(spark, dest).read().count()
 
 
 def reload_event_tagged_written_fact(spark: SparkSession, root: str, dest: str) -> int:
-    """Truncate and reload the event-tagged staging fact at ``dest``; returns its row count."""
-    from covermark.sources.store import reload_table
+    """Truncate and reload the event-tagged staging fact at ``dest`` (a versioned table); returns its row count."""
+    from covermark.sources.store import VersionedTable, reload_table
 
     reload_table(event_tagged_written_fact(spark, root), dest)
-    return spark.read.parquet(dest).count()
+    return VersionedTable(spark, dest).read().count()
 
 
 def append_incremental_written_fact(spark: SparkSession, root: str, dest: str, as_of: str = AS_OF) -> int:

@@ -163,7 +163,7 @@ class KeyedTable:
         """Write ``rows`` (deduplicated per key) as the first base."""
         if self.exists():
             raise FileExistsError(self.root)
-        path = f"{self.root}/base/run=0"
+        path = f"{self.root}/base/run=0-{_attempt()}"
         newest_per_key(rows, self.keys, self.sync_col).write.parquet(path)
         self._append_log(0, "base", path, self.spark.read.parquet(path).count(), watermark)
 
@@ -197,7 +197,7 @@ class KeyedTable:
     def append_delta(self, batch: DataFrame, watermark) -> int:
         """Append a batch of rows (newest per key) as a delta; returns its run number."""
         run = self._next_run()
-        path = f"{self.root}/delta/run={run}"
+        path = f"{self.root}/delta/run={run}-{_attempt()}"
         newest_per_key(batch, self.keys, self.sync_col).write.parquet(path)
         self._append_log(run, "delta", path, self.spark.read.parquet(path).count(), watermark)
         return run
@@ -208,7 +208,7 @@ class KeyedTable:
     def compact(self) -> None:
         """Write the current rows as a new base; later reads skip the folded deltas."""
         run = self._next_run()
-        path = f"{self.root}/base/run={run}"
+        path = f"{self.root}/base/run={run}-{_attempt()}"
         self.read().write.parquet(path)
         self._append_log(run, "base", path, self.spark.read.parquet(path).count(), self.watermark())
 
@@ -218,6 +218,13 @@ def newest_per_key(rows: DataFrame, keys: Sequence[str], sync_col: str) -> DataF
     return latest_per_key(rows, list(keys), [F.col(sync_col)]).select(*rows.columns)
 
 
+def _attempt() -> str:
+    """A fresh folder suffix, so a retried write never meets the files of a failed one."""
+    import uuid
+
+    return uuid.uuid4().hex[:12]
+
+
 def _now() -> _dt.datetime:
     return _dt.datetime.now().replace(microsecond=0)
 

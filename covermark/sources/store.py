@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-LOG_SCHEMA = "version long, watermark string, rows long, note string, written_at timestamp_ntz"
+LOG_SCHEMA = "version long, path string, watermark string, rows long, note string, written_at timestamp_ntz"
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -63,18 +63,19 @@ def cast_to_schema(df: DataFrame, schema: Mapping[str, DataType] | StructType) -
     )
 
 
-def create_table(spark: SparkSession, path: str, schema: StructType, replace: bool = False) -> None:
-    """Create an empty typed table, replacing it or leaving an existing one alone."""
-    empty = spark.createDataFrame([], schema)
-    empty.write.mode("overwrite" if replace else "ignore").parquet(path)
+def create_table(spark: SparkSession, path: str, schema: StructType) -> None:
+    """Create an empty typed table at ``path`` when none exists; an existing table is left alone."""
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
 
 
-def reload_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
-    """Full refresh: overwrite ``path`` with ``df``."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def reload_table(df: DataFrame, path: str) -> int:
+    """Full refresh: ``df`` becomes the whole content of the versioned table at ``path``.
+
+    The new content is written as the table's next version, so readers (see
+    ``VersionedTable.read``) switch to it only once it is complete, and no
+    earlier files are removed. Returns the version number.
+    """
+    return VersionedTable(df.sparkSession, path).commit(df, note="reload")
 
 
 def append_rows(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
@@ -102,8 +103,10 @@ def backup_table(spark: SparkSession, df: DataFrame, dest: str) -> tuple[int, in
 class VersionedTable:
     """A table whose states are written as numbered versions with a log.
 
-    ``<root>/state/version=<n>/`` holds state ``n``; ``<root>/log/`` holds one
-    row per committed version.
+    ``<root>/state/version=<n>-<attempt>/`` holds state ``n``; ``<root>/log/``
+    holds one row per committed version with its folder. Every write goes
+    to a fresh folder and the log row comes last, so a failed attempt leaves
+    nothing that readers see and nothing that a retry must remove.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -114,8 +117,8 @@ class VersionedTable:
     def log_path(self) -> str:
         return f"{self.root}/log"
 
-    def state_path(self, version: int) -> str:
-        return f"{self.root}/state/version={version}"
+    def _new_state_path(self, version: int) -> str:
+        return f"{self.root}/state/version={version}-{uuid.uuid4().hex[:12]}"
 
     def log(self) -> DataFrame | None:
         try:
@@ -133,13 +136,13 @@ class VersionedTable:
         return self.current_version() is not None
 
     def read(self, schema: StructType | None = None) -> DataFrame:
-        version = self.current_version()
-        if version is None:
+        entry = self.last_log_entry()
+        if entry is None:
             raise FileNotFoundError(f"no committed version under {self.root}")
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(self.state_path(version))
+        return reader.parquet(entry.path)
 
     def last_log_entry(self):
         log = self.log()
@@ -151,10 +154,11 @@ class VersionedTable:
         """Write ``df`` as the next version and log it; returns the version number."""
         current = self.current_version()
         version = 0 if current is None else current + 1
-        df.write.mode("overwrite").parquet(self.state_path(version))
-        rows = self.spark.read.parquet(self.state_path(version)).count()
+        path = self._new_state_path(version)
+        df.write.parquet(path)
+        rows = self.spark.read.parquet(path).count()
         entry = self.spark.createDataFrame(
-            [(version, watermark, rows, note, _dt.datetime.now().replace(microsecond=0))],
+            [(version, path, watermark, rows, note, _dt.datetime.now().replace(microsecond=0))],
             LOG_SCHEMA,
         )
         entry.coalesce(1).write.mode("append").parquet(self.log_path)
