@@ -293,7 +293,7 @@ HISTORY_GROUP = ["policy_id", "endorsement_type"]
 
 
 def written_history_changes(
-    history: DataFrame, staging: DataFrame, now: str | _dt.datetime
+    history: DataFrame, staging: DataFrame, now: str | _dt.datetime, insert_successors: bool = True
 ) -> tuple[DataFrame, DataFrame]:
     """What a history merge changes: the rows to insert and the rows to close.
 
@@ -303,6 +303,8 @@ def written_history_changes(
     higher version now supersedes. The highest version per group is a partial
     aggregate, and both joins against it stay spread: current rows are at
     most one per group, and inserted rows meet it on (group, version).
+    With ``insert_successors=False`` only policy and type pairs the history
+    does not hold yet are inserted; superseded rows are still closed.
     """
     candidates = _history_rows(staging, now)
     new = null_safe_join(candidates, history.select(*HISTORY_KEY), HISTORY_KEY, "left_anti")
@@ -312,6 +314,8 @@ def written_history_changes(
         .groupBy(*HISTORY_GROUP)
         .agg(F.max("policy_version_id").alias("policy_version_id"))
     )
+    if not insert_successors:
+        new = null_safe_join(new, history.select(*HISTORY_GROUP).distinct(), HISTORY_GROUP, "left_anti")
     now_ts = as_timestamp(now)
     current = history.filter(F.col("etl_current_indicator")).select(*HISTORY_GROUP, "policy_version_id")
     closings = (
@@ -343,7 +347,7 @@ def apply_closings(history: DataFrame, closings: DataFrame) -> DataFrame:
 
 
 def merge_written_history(
-    history: DataFrame | None, staging: DataFrame, now: str | _dt.datetime
+    history: DataFrame | None, staging: DataFrame, now: str | _dt.datetime, insert_successors: bool = True
 ) -> DataFrame:
     """Next state of the type-2 written history.
 
@@ -355,7 +359,7 @@ def merge_written_history(
     """
     if history is None:
         history = staging.sparkSession.createDataFrame([], HISTORY_SCHEMA)
-    inserted, closings = written_history_changes(history, staging, now)
+    inserted, closings = written_history_changes(history, staging, now, insert_successors)
     return apply_closings(history, closings).unionByName(inserted)
 
 

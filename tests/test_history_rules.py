@@ -97,3 +97,51 @@ def test_load_jobs_write_and_rerun_cleanly(spark, sf001, tmp_path):
     ledger = str(tmp_path / "ledger")
     jobs.store_loss_ledger(spark, sf001, ledger)
     assert any(p.name.startswith("accounting_month=") for p in (tmp_path / "ledger").iterdir())
+
+
+def test_history_without_successors_still_closes(spark, tmp_path):
+    schema = (
+        "row_id long, policy_id long, encrypted_policy_id string, policy_version_id long, endorsement_type string, "
+        "version_effective_date_from timestamp_ntz, version_effective_date_to timestamp_ntz, currency string, "
+        "annual_endorsement_premium decimal(38,6), version_num_of_days int, policy_lifetime_in_days int, "
+        "policy_effective_date timestamp_ntz, policy_renewal_date timestamp_ntz, endorsement_premium decimal(38,6), "
+        "etl_version_from timestamp_ntz, etl_version_to timestamp_ntz"
+    )
+    start, end = dt.datetime(2024, 1, 1), dt.datetime(2025, 1, 1)
+
+    def row(version, typ="earthquake"):
+        return (version, 7, "POL7", version, typ, start, end, "USD", Decimal(30), 366, 366, start, end,
+                Decimal(30), None, None)
+
+    first = wf.merge_written_history(None, spark.createDataFrame([row(1)], schema), "2024-06-01 00:00:00")
+    later = spark.createDataFrame([row(1), row(2), row(2, "flood")], schema)
+    out = wf.merge_written_history(first, later, "2024-07-01 00:00:00", insert_successors=False).collect()
+    by_key = {(r.policy_version_id, r.endorsement_type): r for r in out}
+    assert (2, "earthquake") not in by_key
+    assert not by_key[(1, "earthquake")].etl_current_indicator
+    assert by_key[(2, "flood")].etl_current_indicator
+
+
+def test_audit_rules_can_be_left_out(spark, sf001):
+    from covermark.plans import audits, premium_reports
+    from covermark.sources.tables import Tables
+
+    t = Tables(spark, sf001)
+    totals = premium_reports.policy_premium_totals(t.premium_activities, t.daily_earned_premium)
+    cohorts = audits.policy_cohorts(t.policies, t.premium_activities, "2025-01-01")
+    full = audits.premium_audit(totals, cohorts, "rounded")
+    kept = ("negative_written", "inactive_mismatch")
+    some = audits.premium_audit(totals, cohorts, "rounded", rules=kept)
+    assert some.exceptAll(full.filter(F.col("err_type").isin(*kept))).count() == 0
+    assert full.filter(F.col("err_type").isin(*kept)).exceptAll(some).count() == 0
+
+
+def test_daily_accrual_sums_to_monthly(spark, sf01):
+    daily = jobs.daily_premium_accrual(spark, sf01)
+    monthly = jobs.monthly_premium_accrual(spark, sf01)
+    keys = ["policy_version_id", "endorsement_type"]
+    d = daily.groupBy(*keys).agg(F.sum("daily_premium").alias("d"), F.count(F.lit(1)).alias("nd"))
+    m = monthly.groupBy(*keys).agg(F.sum("monthly_written").alias("m"), F.sum("days").alias("nm"))
+    joined = d.join(m, keys, "full")
+    assert joined.filter(F.col("d").isNull() | F.col("m").isNull()).count() == 0
+    assert joined.filter((F.abs(F.col("d") - F.col("m")) > 1e-6) | (F.col("nd") != F.col("nm"))).count() == 0

@@ -223,3 +223,18 @@ def test_stored_ledger_reads_only_window_months(spark):
     partition_filters = plan[plan.index("PartitionFilters: [") :].split("]")[0]
     assert "accounting_month" in partition_filters and "2024-05" in partition_filters
     assert [r.transaction_id for r in period.collect()] == [2]
+
+
+def test_reconcile_both_ways_reports_ledger_only_transactions(spark):
+    d1 = dt.date(2024, 5, 1)
+    fresh = _frame(spark, [_ledger_row("C1", "reserve", 1, d1, 5, None)]).drop("created_at", "record_type", "comments")
+    stored = _frame(
+        spark,
+        [
+            _ledger_row("C1", "reserve", 1, d1, 5, dt.datetime(2024, 5, 2, 6)),
+            _ledger_row("C1", "reserve", 9, d1, 3, dt.datetime(2024, 5, 2, 6)),
+        ],
+    )
+    assert lm.reconcile_ledger(fresh, stored, "2024-07-01").count() == 0
+    both = lm.reconcile_ledger(fresh, stored, "2024-07-01", both_ways=True)
+    assert [r.transaction_id for r in both.collect()] == [9]
