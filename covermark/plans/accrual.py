@@ -43,14 +43,31 @@ def accrual_versions(
     )
 
 
-def daily_premium_accrual(base: DataFrame) -> DataFrame:
-    """One row per version, type and covered local day with that day's premium."""
+# How a day's share of the annual premium is found: the length of the day's own year (default), the
+# length of the version's start year, or the version's own number of days (the whole amount spread over them).
+BASES = ("day_year", "start_year", "version_days")
+
+
+def _daily_rate(basis: str, day: F.Column) -> F.Column:
+    if basis == "day_year":
+        return F.col("annual") / days_in_year(day)
+    if basis == "start_year":
+        return F.col("annual") / days_in_year(F.col("first_day"))
+    if basis == "version_days":
+        return F.col("annual") / F.datediff(F.col("end_day"), F.col("first_day"))
+    raise ValueError(f"unknown accrual basis {basis!r}; use one of {BASES}")
+
+
+def daily_premium_accrual(base: DataFrame, basis: str = "day_year") -> DataFrame:
+    """One row per version, type and covered local day with that day's premium (see ``BASES``)."""
     covered = base.filter(F.col("end_day") > F.col("first_day"))
     days = covered.select(
         "policy_id",
         "policy_version_id",
         "endorsement_type",
         "annual",
+        "first_day",
+        "end_day",
         F.explode(F.sequence(F.col("first_day"), F.date_sub(F.col("end_day"), 1))).alias("day"),
     )
     return days.select(
@@ -58,11 +75,11 @@ def daily_premium_accrual(base: DataFrame) -> DataFrame:
         "policy_version_id",
         "endorsement_type",
         "day",
-        (F.col("annual") / days_in_year(F.col("day"))).alias("daily_premium"),
+        _daily_rate(basis, F.col("day")).alias("daily_premium"),
     )
 
 
-def monthly_premium_accrual(base: DataFrame) -> DataFrame:
+def monthly_premium_accrual(base: DataFrame, basis: str = "day_year") -> DataFrame:
     """Written premium per version, type and month label ``'yyyy - MM'``.
 
     A month is within one year, so its days share one rate and the month total
@@ -77,6 +94,7 @@ def monthly_premium_accrual(base: DataFrame) -> DataFrame:
         "endorsement_type",
         "annual",
         "first_day",
+        "end_day",
         "last_covered",
         F.explode(
             F.sequence(
@@ -97,7 +115,7 @@ def monthly_premium_accrual(base: DataFrame) -> DataFrame:
         first.alias("first_day"),
         last.alias("last_day"),
         days.cast("int").alias("days"),
-        (F.col("annual") / days_in_year(F.col("month_start")) * days).alias("monthly_written"),
+        (_daily_rate(basis, F.col("month_start")) * days).alias("monthly_written"),
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from covermark import jobs
@@ -136,12 +137,23 @@ def test_audit_rules_can_be_left_out(spark, sf001):
     assert full.filter(F.col("err_type").isin(*kept)).exceptAll(some).count() == 0
 
 
-def test_daily_accrual_sums_to_monthly(spark, sf01):
-    daily = jobs.daily_premium_accrual(spark, sf01)
-    monthly = jobs.monthly_premium_accrual(spark, sf01)
+@pytest.mark.parametrize("basis", ["day_year", "start_year", "version_days"])
+def test_daily_accrual_sums_to_monthly(spark, sf01, basis):
+    from covermark.plans import accrual
+    from covermark.sources.tables import Tables
+
+    t = Tables(spark, sf01)
+    base = accrual.accrual_versions(
+        t.policy_version_premiums, t.policy_versions, t.policies, t.timezones, "2025-01-01 00:00:00"
+    )
+    daily = accrual.daily_premium_accrual(base, basis)
+    monthly = accrual.monthly_premium_accrual(base, basis)
     keys = ["policy_version_id", "endorsement_type"]
     d = daily.groupBy(*keys).agg(F.sum("daily_premium").alias("d"), F.count(F.lit(1)).alias("nd"))
     m = monthly.groupBy(*keys).agg(F.sum("monthly_written").alias("m"), F.sum("days").alias("nm"))
     joined = d.join(m, keys, "full")
     assert joined.filter(F.col("d").isNull() | F.col("m").isNull()).count() == 0
     assert joined.filter((F.abs(F.col("d") - F.col("m")) > 1e-6) | (F.col("nd") != F.col("nm"))).count() == 0
+    if basis == "version_days":
+        whole = joined.join(base.select(*keys, "annual").distinct(), keys)
+        assert whole.filter(F.abs(F.col("d") - F.col("annual")) > 1e-6).count() == 0
