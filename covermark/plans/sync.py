@@ -110,6 +110,9 @@ class SyncSpec:
 
 LOG_SCHEMA = "run long, kind string, path string, rows long, watermark string, written_at timestamp_ntz"
 
+# Deltas holding at most this many rows have their keys broadcast when the table is read.
+BROADCAST_KEYS_MAX = 2_000_000
+
 
 class KeyedTable:
     """A keyed table kept as a compacted base plus appended delta batches (merge on read).
@@ -181,16 +184,32 @@ class KeyedTable:
         return row.w.watermark
 
     def read(self) -> DataFrame:
-        """The current rows: the newest row per key over the base and the deltas."""
+        """The current rows: the newest row per key over the base and the deltas.
+
+        When the keys touched by the deltas fit a size-checked broadcast,
+        base rows of untouched keys pass straight through a broadcast
+        anti-join and only touched keys are resolved, so the base is read
+        once and never shuffled. Otherwise every row is resolved.
+        """
         base, deltas = self._entries()
         frame = self.spark.read.parquet(base.path)
         if not deltas:
             return frame
         cols = frame.columns
-        parts = frame.withColumn("__run", F.lit(base.run))
+        changed = None
         for d in deltas:
-            delta = self.spark.read.parquet(d.path).select(*cols)
-            parts = parts.unionByName(delta.withColumn("__run", F.lit(d.run)))
+            delta = self.spark.read.parquet(d.path).select(*cols).withColumn("__run", F.lit(d.run))
+            changed = delta if changed is None else changed.unionByName(delta)
+        touched_rows = sum(d.rows for d in deltas)
+        if touched_rows <= BROADCAST_KEYS_MAX:
+            keys = F.broadcast(changed.select(*self.keys).distinct())
+            untouched = frame.join(keys, self.keys, "left_anti")
+            touched = frame.join(keys, self.keys, "left_semi").withColumn("__run", F.lit(base.run))
+            resolved = latest_per_key(
+                touched.unionByName(changed), self.keys, [F.col(self.sync_col), -F.col("__run")]
+            )
+            return untouched.unionByName(resolved.select(*cols))
+        parts = frame.withColumn("__run", F.lit(base.run)).unionByName(changed)
         newest = latest_per_key(parts, self.keys, [F.col(self.sync_col), -F.col("__run")])
         return newest.select(*cols)
 

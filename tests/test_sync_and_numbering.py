@@ -177,3 +177,17 @@ def test_batch_sink_compaction_keeps_reads_equal(spark, tmp_path):
     assert sorted(tuple(r) for r in sink.read().collect()) == [(1, 11), (2, 21), (3, 30)]
     assert sink.compact() == 2
     assert sorted(tuple(r) for r in sink.read().collect()) == [(1, 11), (2, 21), (3, 30)]
+
+
+def test_keyed_table_reads_agree_on_both_paths(spark, monkeypatch):
+    rows = [(i % 30, f"v{i}", _ts(i % 50)) for i in range(150)]
+    src = spark.createDataFrame(rows, ROWS)
+    job = sync.IncrementalSync(
+        spark, src, scratch_path(spark, "sync"), sync.SyncSpec(("id",), "updated_at", 20, max_deltas=100)
+    )
+    job.run_until_current()
+    broadcast_read = job.read()
+    monkeypatch.setattr(sync, "BROADCAST_KEYS_MAX", 0)
+    shuffled_read = job.read()
+    assert broadcast_read.count() == shuffled_read.count() == 30
+    assert broadcast_read.exceptAll(shuffled_read).count() == 0
