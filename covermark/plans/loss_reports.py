@@ -20,6 +20,7 @@ from pyspark.sql.types import DateType, LongType, StringType
 from covermark.functions.dates import as_date, quarter_end
 from covermark.functions.money import MONEY
 from covermark.operators.grouping import latest_per_key
+from covermark.operators.joins import hot_keys, split_hot_join
 from covermark.operators.shape import align_union
 from covermark.plans.losses import MEASURES, accounting_window
 
@@ -82,9 +83,9 @@ def country_loss_report(
     ``effective_dates`` (claim_internal_id, policy_effective_date) adds the
     policy effective date.
     """
-    rows = in_period(ledger, start, end).join(
-        eligible_claims(ledger, start, end, countries), "claim_public_id", "left_semi"
-    )
+    period = in_period(ledger, start, end)
+    hot = hot_keys(period.select("claim_public_id"), "claim_public_id")
+    rows = split_hot_join(period, eligible_claims(ledger, start, end, countries), "claim_public_id", hot, "left_semi")
     claim_latest = latest_per_key(
         rows.select("claim_public_id", "created_at", "accounting_date", "transaction_id", "section", *CLAIM_ATTRIBUTES),
         ["claim_public_id"],
@@ -96,7 +97,8 @@ def country_loss_report(
         txn_key,
         [F.col("accounting_date"), F.col("created_at")],
     ).select(*txn_key, *[F.col(c).alias(f"txn_{c}") for c in TRANSACTION_ATTRIBUTES])
-    out = rows.join(claim_latest, "claim_public_id").join(txn_latest, txn_key)
+    # A claim with a large share of the period's rows meets its one attribute row by broadcast.
+    out = split_hot_join(rows, claim_latest, "claim_public_id", hot).join(txn_latest, txn_key)
     if effective_dates is not None:
         out = out.join(
             effective_dates.select("claim_internal_id", "policy_effective_date"), "claim_internal_id", "left"
