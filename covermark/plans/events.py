@@ -131,7 +131,9 @@ def policy_timeline(activities: DataFrame, policy_ids: DataFrame) -> DataFrame:
     range-partitioned, so a policy with a large share of the log is split
     across tasks.
     """
-    rows = activities.join(policy_ids.select("policy_id").distinct(), "policy_id", "left_semi").select(
+    hot = hot_keys(activities.select("policy_id"), "policy_id")
+    suspects = policy_ids.select("policy_id").distinct()
+    rows = split_hot_join(activities, suspects, "policy_id", hot, "left_semi").select(
         "policy_id",
         "id",
         "activity",
