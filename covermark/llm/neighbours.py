@@ -15,7 +15,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from covermark.llm.common import saved
@@ -58,7 +58,7 @@ class InvertedFiles:
 def _search(pivots: np.ndarray, named: int, share: float, wanted: int):
     def search(index: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         if index.empty or queries.empty:
-            return pd.DataFrame({"query": [], "ids": [], "score": []})
+            return pd.DataFrame({"query": [], "ids": [], "score": []}, dtype=object)
         units, asked = (unit_rows(np.stack(side["vector"]).astype(float)) for side in (index, queries))
         files = InvertedFiles(pivot_order(units, pivots, named), len(pivots))
         measured = min(len(units), max(50 * wanted, math.ceil(share * len(units))))
@@ -103,7 +103,7 @@ def nearest_vectors(
     id_col: str = "vec_id",
     vector_col: str = "embedding",
     pivots: int = 64,
-    named: int = 48,
+    named: int = 64,
     share: float = 0.25,
     block_rows: int = 16_384,
 ) -> DataFrame:
@@ -126,12 +126,15 @@ def nearest_vectors(
 
     blocks = max(1, math.ceil(entries.count() / block_rows))
     query_blocks = max(1, math.ceil(sought.count() / block_rows))
-    own = F.xxhash64("vector_key")
+
+    def dealt(parts: int) -> Column:
+        return F.pmod(F.xxhash64("vector_key"), F.lit(parts)).cast("int")
+
     index = entries.withColumns(
-        {"block": F.pmod(own, F.lit(blocks)), "query_block": F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1)))}
+        {"block": dealt(blocks), "query_block": F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1)))}
     )
     visits = sought.withColumns(
-        {"query_block": F.pmod(own, F.lit(query_blocks)), "block": F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))}
+        {"query_block": dealt(query_blocks), "block": F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))}
     )
     search = _search(units, min(named, len(units)), share, wanted + 1)
     found = (
