@@ -18,9 +18,19 @@ BREAKDOWN_SCHEMA = (
 )
 
 
+def whole_document(text: Column, schema: str) -> Column:
+    """The JSON document ``text`` read as ``schema``; NULL when it is malformed.
+
+    Spark's parser stops at the end of the first document and accepts whatever
+    follows. As the only element of an array, the document has to be all there is.
+    """
+    read = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{schema}>")
+    return F.when(F.size(read) == 1, read[0])
+
+
 def parse_endorsements(text: Column) -> Column:
     """The ``endorsements`` array of a breakdown, or NULL when it cannot be read."""
-    return F.from_json(text, BREAKDOWN_SCHEMA, {"mode": "PERMISSIVE"}).getField("endorsements")
+    return whole_document(text, BREAKDOWN_SCHEMA).getField("endorsements")
 
 
 def line_value(raw: Column) -> Column:

@@ -22,8 +22,10 @@ def money(c: Column) -> Column:
 
 def prorate(days: Column, term_days: Column, annual: Column, places: int = 4) -> Column:
     """``round(days / term_days * annual, places)`` half up; NULL when the term is 0 or NULL."""
-    numerator = days.try_cast("decimal(7,0)") * annual.try_cast("decimal(20,6)")
-    quotient = numerator / term_days.try_cast("decimal(7,0)")
+    part, whole = days.try_cast("decimal(7,0)"), term_days.try_cast("decimal(7,0)")
+    quotient = part * annual.try_cast("decimal(20,6)") / whole
+    # Amounts of more than 14 whole digits leave fewer fractional digits.
+    quotient = F.coalesce(quotient, F.try_divide(F.try_multiply(part, annual.try_cast(MONEY)), whole))
     return F.when(
         term_days.isNull() | (term_days == 0), F.lit(None).cast(MONEY)
     ).otherwise(F.round(quotient, places).cast(MONEY))

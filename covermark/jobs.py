@@ -22,9 +22,11 @@ from covermark.plans import (
     premium_reports,
 )
 from covermark.plans import written_fact as wf
-from covermark.sources.tables import Tables
+from covermark.sources.store import VersionedTable, append_rows, reload_table, scratch_path
+from covermark.sources.tables import Tables, table_path
 
 AS_OF = "2025-01-01 00:00:00"
+CHANGE_AS_OF = "2024-07-01 00:00:00"
 CLOSE_AS_OF = "2025-01-15"
 AUDIT_AS_OF = "2025-01-01"
 
@@ -124,16 +126,20 @@ def merge_written_history(spark: SparkSession, root: str, now: str = AS_OF) -> D
     return wf.merge_written_history(None, staging_written_fact(spark, root, now), now)
 
 
-def supersede_version(spark: SparkSession, root: str, now: str = AS_OF) -> DataFrame:
-    staging = staging_written_fact(spark, root, now)
-    return wf.supersede_version(staging, wf.version_successors(staging), now)
+def _superseded_staging(spark: SparkSession, root: str, now: str) -> tuple[DataFrame, DataFrame]:
+    """Staging as of ``now``, before and after the versions that follow supersede those in force."""
+    fact = staging_written_fact(spark, root)
+    staging = fact.filter(F.col("version_effective_date_from") <= F.lit(now).cast("timestamp_ntz"))
+    return staging, wf.supersede_version(staging, wf.version_successors(fact), now)
 
 
-def archive_superseded(spark: SparkSession, root: str, now: str = AS_OF) -> DataFrame:
-    staging = staging_written_fact(spark, root, now)
-    superseded = wf.supersede_version(staging, wf.version_successors(staging), now)
-    history = wf.merge_written_history(None, staging, now)
-    return wf.archive_superseded(history, superseded)
+def supersede_version(spark: SparkSession, root: str, now: str = CHANGE_AS_OF) -> DataFrame:
+    return _superseded_staging(spark, root, now)[1]
+
+
+def archive_superseded(spark: SparkSession, root: str, now: str = CHANGE_AS_OF) -> DataFrame:
+    staging, superseded = _superseded_staging(spark, root, now)
+    return wf.archive_superseded(wf.merge_written_history(None, staging, now), superseded)
 
 
 def first_version_value(spark: SparkSession, root: str) -> DataFrame:
@@ -374,8 +380,6 @@ def approx_claim_incurred_quantiles(spark: SparkSession, root: str) -> DataFrame
 
 
 def _stream_paths(spark: SparkSession, label: str) -> tuple[str, str]:
-    from covermark.sources.store import scratch_path
-
     base = scratch_path(spark, label)
     return f"{base}/checkpoint", f"{base}/sink"
 
@@ -385,7 +389,7 @@ def streaming_written_premium(spark: SparkSession, root: str) -> DataFrame:
 
     checkpoint, sink = _stream_paths(spark, "written-premium-stream")
     streams.run_to_end(
-        streams.start_written_premium(spark, root, checkpoint, sink, name_glob="premium_activities.parquet")
+        streams.start_written_premium(spark, table_path(root, "premium_activities"), checkpoint, sink)
     )
     return streams.read_written_premium(spark, sink)
 
@@ -396,7 +400,7 @@ def streaming_reserve_entries(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     checkpoint, sink = _stream_paths(spark, "reserve-stream")
     streams.run_to_end(
-        streams.start_reserve_changes(spark, root, checkpoint, sink, name_glob="reserve_changes.parquet")
+        streams.start_reserve_changes(spark, table_path(root, "reserve_changes"), checkpoint, sink)
     )
     return streams.read_reserve_entries(spark, sink, t.claim_items, t.claims)
 
@@ -406,7 +410,7 @@ def streaming_earned_by_day(spark: SparkSession, root: str) -> DataFrame:
 
     checkpoint, sink = _stream_paths(spark, "earned-stream")
     streams.run_to_end(
-        streams.start_earned_by_day(spark, root, checkpoint, sink, name_glob="daily_earned_premium.parquet")
+        streams.start_earned_by_day(spark, table_path(root, "daily_earned_premium"), checkpoint, sink)
     )
     return streams.read_earned_by_day(spark, sink)
 
@@ -442,16 +446,12 @@ def top_activity_policies(spark: SparkSession, root: str, k: int = 20) -> DataFr
 
 def reload_staging_written_fact(spark: SparkSession, root: str, dest: str, as_of: str = AS_OF) -> int:
     """Truncate and reload the staging written fact at ``dest`` (a versioned table); returns its row count."""
-    from covermark.sources.store import VersionedTable, reload_table
-
     reload_table(staging_written_fact(spark, root, as_of), dest)
     return VersionedTable(spark, dest).read().count()
 
 
 def reload_event_tagged_written_fact(spark: SparkSession, root: str, dest: str) -> int:
     """Truncate and reload the event-tagged staging fact at ``dest`` (a versioned table); returns its row count."""
-    from covermark.sources.store import VersionedTable, reload_table
-
     reload_table(event_tagged_written_fact(spark, root), dest)
     return VersionedTable(spark, dest).read().count()
 
@@ -462,8 +462,6 @@ def append_incremental_written_fact(spark: SparkSession, root: str, dest: str, a
     The new rows are fixed in the work folder before the append, because
     they are computed from the table they are appended to.
     """
-    from covermark.sources.store import append_rows, scratch_path
-
     t = _t(spark, root)
     target = spark.read.parquet(dest) if _exists(spark, dest) else None
     if target is None:
@@ -490,20 +488,56 @@ def update_written_history(spark: SparkSession, root: str, history_root: str, no
     return wf.WrittenHistoryStore(spark, history_root).update(staging_written_fact(spark, root, now), now)
 
 
-def store_loss_ledger(spark: SparkSession, root: str, dest: str) -> None:
-    """Write the loss ledger at ``dest`` partitioned by accounting month, as the first stored state."""
+def store_loss_ledger(spark: SparkSession, root: str, dest: str, now: str = AS_OF) -> None:
+    """Write the loss ledger at ``dest`` partitioned by accounting month, as the first stored state of ``now``."""
     from covermark.plans.ledger_maintenance import LedgerStore, NEW, STAMP_COLUMNS
 
     ledger = loss_ledger(spark, root)
     stamped = ledger.select(
         *ledger.columns,
-        F.current_timestamp().cast("timestamp_ntz").alias(STAMP_COLUMNS[0]),
+        F.lit(now).cast("timestamp_ntz").alias(STAMP_COLUMNS[0]),
         F.lit(NEW).alias(STAMP_COLUMNS[1]),
         F.lit(None).cast("string").alias(STAMP_COLUMNS[2]),
     )
     LedgerStore(spark, dest).create(stamped)
 
 
+def stored_staging_written_fact(spark: SparkSession, root: str) -> DataFrame:
+    """Reload the staging written fact into a new table and read it."""
+    dest = scratch_path(spark, "staging-written-fact")
+    reload_staging_written_fact(spark, root, dest)
+    return VersionedTable(spark, dest).read()
+
+
+def stored_event_tagged_written_fact(spark: SparkSession, root: str) -> DataFrame:
+    """Reload the event-tagged staging fact into a new table and read it."""
+    dest = scratch_path(spark, "event-tagged-fact")
+    reload_event_tagged_written_fact(spark, root, dest)
+    return VersionedTable(spark, dest).read()
+
+
+def stored_incremental_written_fact(spark: SparkSession, root: str) -> DataFrame:
+    """Append the incremental written fact to a new table and read it."""
+    dest = scratch_path(spark, "incremental-fact-table")
+    append_incremental_written_fact(spark, root, dest)
+    return spark.read.parquet(dest)
+
+
+def stored_written_history(spark: SparkSession, root: str) -> DataFrame:
+    """Update a new written history with the staging fact and read it."""
+    dest = scratch_path(spark, "written-history")
+    update_written_history(spark, root, dest)
+    return wf.WrittenHistoryStore(spark, dest).read()
+
+
+def stored_loss_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Write the loss ledger partitioned by accounting month and read it."""
+    dest = scratch_path(spark, "loss-ledger")
+    ledger = loss_ledger(spark, root)
+    losses.write_ledger(ledger, dest)
+    return losses.read_ledger(spark, dest).select(ledger.columns)
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     from pyspark.errors import AnalysisException
 
@@ -514,6 +548,6 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def loss_development_triangle(spark: SparkSession, root: str) -> DataFrame:
-    """Paid and incurred loss by accident month and months of development, with running totals."""
-    return loss_reports.loss_development_triangle(loss_ledger(spark, root))
+def loss_maturity_triangle(spark: SparkSession, root: str) -> DataFrame:
+    """Paid and incurred loss by accident month and months since the accident, with running totals."""
+    return loss_reports.loss_maturity_triangle(loss_ledger(spark, root))

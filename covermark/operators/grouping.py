@@ -162,7 +162,7 @@ def _number_whole_frame(ranged: DataFrame, columns: Sequence[str], name: str, st
     bits plus the row's position in the partition, so after the sort it gives
     each row its rank inside its partition. The rows are checkpointed so the
     positions and the per-partition counts come from the same partitions; the
-    counts (one row per partition) become a small map literal of offsets.
+    counts (one row per partition) become a small broadcast table of offsets.
     """
     spark = ranged.sparkSession
     work_dir(spark)
@@ -174,11 +174,11 @@ def _number_whole_frame(ranged: DataFrame, columns: Sequence[str], name: str, st
     counts = sorted((r["__part"], r["count"]) for r in positioned.groupBy("__part").count().collect())
     offsets, total = [], 0
     for part, count in counts:
-        offsets += [F.lit(part), F.lit(total)]
+        offsets.append((part, total + start))
         total += count
-    offset = F.create_map(*offsets)[F.col("__part")] if offsets else F.lit(0)
+    before = F.broadcast(spark.createDataFrame(offsets, "__part int, __before long"))
     position = F.col("__mid") - F.shiftleft(F.col("__part").cast(LongType()), 33)
-    return positioned.select(*columns, (offset + position + start).cast(LongType()).alias(name))
+    return positioned.join(before, "__part").select(*columns, (F.col("__before") + position).cast(LongType()).alias(name))
 
 
 def _group_join_cond(group: Sequence[str]) -> Column:

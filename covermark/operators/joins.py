@@ -8,22 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-_SMALL_ENOUGH: dict[tuple[int, int], bool] = {}
-
-
 def checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
 
     The check reads at most ``max_rows + 1`` rows, so it stays cheap whatever
-    the table size; a larger table is left to Spark's own join planning. The
-    answer is kept per plan (its semantic hash), so one dimension is counted
-    once per session.
+    the table size; a larger table is left to Spark's own join planning. A table
+    may have grown since the last join, so every call checks.
     """
-    key = (df.semanticHash(), max_rows)
-    small = _SMALL_ENOUGH.get(key)
-    if small is None:
-        small = _SMALL_ENOUGH[key] = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if small else df
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
 def null_safe_condition(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:

@@ -14,6 +14,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from covermark.functions.breakdown import whole_document
 from covermark.functions.dates import as_timestamp
 from covermark.functions.money import MONEY
 
@@ -30,7 +31,7 @@ def flat_cancelled_policies(policies: DataFrame, activities: DataFrame) -> DataF
     flat_activity = (
         activities.filter(
             (F.col("activity") == "policy_cancelation")
-            & (F.lower(F.get_json_object(F.col("metadata"), "$.flat_cancel")) == "true")
+            & (F.lower(whole_document(F.col("metadata"), "struct<flat_cancel: string>")["flat_cancel"]) == "true")
         )
         .select("policy_id")
         .distinct()
@@ -173,7 +174,7 @@ def flat_cancelled_by_event(
     """
     flagged = events.filter(
         (F.col("activity") == activity)
-        & (F.lower(F.get_json_object(F.col("metadata"), f"$.{flag_key}")) == "true")
+        & (F.lower(whole_document(F.col("metadata"), f"struct<`{flag_key}`: string>")[flag_key]) == "true")
         & F.col("entity_id").startswith(prefix)
     )
     return flagged.groupBy("entity_id").agg(F.count(F.lit(1)).alias("events"))

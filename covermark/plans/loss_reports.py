@@ -115,7 +115,9 @@ def country_loss_report(
         F.lit(None).cast(StringType()).alias("claim_payor"),
         F.col("claim_time_of_loss").alias("time_of_loss"),
         F.col("claim_report_time").alias("report_time"),
-        F.col("txn_transaction_type").alias("transaction_type"),
+        F.when(F.col("txn_transaction_type") == "final_payment", "open")
+        .otherwise(F.col("txn_transaction_type"))
+        .alias("transaction_type"),
         "accounting_date",
         F.lit(None).cast(StringType()).alias("cohort_id"),
         F.lit(None).cast(StringType()).alias("cohort"),
@@ -269,7 +271,7 @@ def period_export(consolidated: DataFrame, period_end: str | _dt.date) -> DataFr
     month = as_date(period_end)
     as_text = {"time_of_loss", "report_time", "created_at"}
     body = [
-        F.date_format(F.col(c), "yyyy-MM-dd HH:mm:ss").alias(c) if c in as_text else F.col(c)
+        F.substring(F.col(c).cast("string"), 1, 19).alias(c) if c in as_text else F.col(c)
         for c in CONSOLIDATED_SCHEMA
     ]
     return consolidated.select(
@@ -347,20 +349,20 @@ def claim_incurred_quantiles(ledger: DataFrame, accuracy: int = 10_000) -> DataF
     )
 
 
-def loss_development_triangle(ledger: DataFrame) -> DataFrame:
-    """Paid and incurred loss per accident month and development month, with running totals.
+def loss_maturity_triangle(ledger: DataFrame) -> DataFrame:
+    """Paid and incurred loss per accident month and maturity month, with running totals.
 
     The accident month is the month of the claim's time of loss; the
-    development month counts months from it to the entry's accounting
+    maturity month counts months from it to the entry's accounting
     month (0 = same month). Each cell is summed once with a partial
     aggregate; the running totals then run over a policy-free, bounded set
-    (one row per accident and development month).
+    (one row per accident and maturity month).
     """
     cells = ledger.filter(F.col("time_of_loss").isNotNull()).groupBy(
         F.trunc(F.to_date("time_of_loss"), "month").alias("accident_month"),
         F.months_between(
             F.trunc("accounting_date", "month"), F.trunc(F.to_date("time_of_loss"), "month")
-        ).cast("int").alias("development_month"),
+        ).cast("int").alias("maturity_month"),
     ).agg(
         F.sum("losses_paid_direct_net_of_salvage_subro").cast(MONEY).alias("paid"),
         F.sum("losses_incurred_direct").cast(MONEY).alias("incurred"),
@@ -368,14 +370,14 @@ def loss_development_triangle(ledger: DataFrame) -> DataFrame:
     )
     running = (
         Window.partitionBy("accident_month")
-        .orderBy(F.col("development_month").asc_nulls_last())
+        .orderBy(F.col("maturity_month").asc_nulls_last())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     # Entries without an accounting date form their own cell, outside the running totals.
-    placed = F.col("development_month").isNotNull()
+    placed = F.col("maturity_month").isNotNull()
     return cells.select(
         "accident_month",
-        "development_month",
+        "maturity_month",
         "paid",
         "incurred",
         "claims",

@@ -470,6 +470,7 @@ def write_ledger(ledger: DataFrame, path: str, mode: str = "append") -> None:
     """Write ledger rows partitioned by accounting month, so date windows read only their months."""
     (
         ledger.withColumn(PARTITION_COLUMN, F.date_format("accounting_date", "yyyy-MM"))
+        .hint("rebalance", PARTITION_COLUMN)
         .write.mode(mode)
         .partitionBy(PARTITION_COLUMN)
         .parquet(path)

@@ -18,16 +18,29 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
 from covermark.operators.grouping import latest_per_key
+from covermark.operators.joins import null_safe_join
 
 # A slice this many times the remaining limit (or smaller) is ordered exactly.
 EXACT_SLICE_FACTOR = 4
 QUANTILE_ACCURACY = 100_000
 
 
+def _value(df: DataFrame, col: str, value) -> Column:
+    """``value`` as a literal of the type of ``col``.
+
+    A Python datetime would become an instant in the session's time zone, which
+    a column without a zone then reads as another wall-clock time.
+    """
+    if isinstance(df.schema[col].dataType, TimestampNTZType):
+        return F.lit(str(value)).cast("timestamp_ntz")
+    return F.lit(value)
+
+
 def nth_smallest(df: DataFrame, col: str, n: int):
     """The ``n``-th smallest non-NULL value of ``col`` (1-based), or None when there are fewer rows.
 
@@ -44,16 +57,16 @@ def nth_smallest(df: DataFrame, col: str, n: int):
     for _ in range(64):
         part = df.filter(c.isNotNull())
         if lo is not None:
-            part = part.filter(c > F.lit(lo))
+            part = part.filter(c > _value(df, col, lo))
         if hi is not None:
-            part = part.filter(c <= F.lit(hi))
+            part = part.filter(c <= _value(df, col, hi))
         size = part.count()
         if size < remaining:
             return None if hi is None else hi
         if size <= EXACT_SLICE_FACTOR * remaining + 1000:
             return part.select(col).orderBy(c).limit(remaining).agg(F.max(col)).first()[0]
         bound = part.agg(F.percentile_approx(c, remaining / size, QUANTILE_ACCURACY)).first()[0]
-        at_or_below = part.filter(c <= F.lit(bound)).count()
+        at_or_below = part.filter(c <= _value(df, col, bound)).count()
         if at_or_below >= remaining:
             hi = bound
         else:
@@ -68,13 +81,13 @@ def incremental_extract(source: DataFrame, sync_col: str, watermark, limit: int
     ``watermark`` None means every row qualifies. All rows tied with the
     ``limit``-th oldest are returned, and repeated rows are all returned.
     """
-    candidates = source if watermark is None else source.filter(F.col(sync_col) > F.lit(watermark))
+    candidates = source if watermark is None else source.filter(F.col(sync_col) > _value(source, sync_col, watermark))
     if limit is None:
         return candidates
     cut = nth_smallest(candidates, sync_col, limit)
     if cut is None:
         return candidates
-    return candidates.filter(F.col(sync_col) <= F.lit(cut))
+    return candidates.filter(F.col(sync_col) <= _value(source, sync_col, cut))
 
 
 def merge_upsert(target: DataFrame, staged: DataFrame, keys: Sequence[str], sync_col: str) -> DataFrame:
@@ -203,8 +216,8 @@ class KeyedTable:
         touched_rows = sum(d.rows for d in deltas)
         if touched_rows <= BROADCAST_KEYS_MAX:
             keys = F.broadcast(changed.select(*self.keys).distinct())
-            untouched = frame.join(keys, self.keys, "left_anti")
-            touched = frame.join(keys, self.keys, "left_semi").withColumn("__run", F.lit(base.run))
+            untouched = null_safe_join(frame, keys, self.keys, "left_anti")
+            touched = null_safe_join(frame, keys, self.keys, "left_semi").withColumn("__run", F.lit(base.run))
             resolved = latest_per_key(
                 touched.unionByName(changed), self.keys, [F.col(self.sync_col), -F.col("__run")]
             )
@@ -289,10 +302,10 @@ class IncrementalSync:
             self.table.compact()
         return extracted
 
-    def run_until_current(self, max_runs: int = 10_000) -> int:
+    def run_until_current(self) -> int:
         """Repeat runs until one extracts nothing; returns the number of runs that changed the target."""
         runs = 0
-        while runs < max_runs and self.run_once() > 0:
+        while self.run_once() > 0:
             runs += 1
         return runs
 

@@ -428,14 +428,19 @@ def supersede_version(
     ``new_policy_version_id`` and ``new_annual_premium``. Each changed row is
     ended at ``now`` with ``etl_current_indicator = -1`` and ``etl_version_to
     = now``; a successor row with the new version id and annual premium starts
-    at ``now``, runs to the old end and is prorated over its own days.
-    Unchanged rows carry indicator 1.
+    at ``now``, runs to the old end and is prorated over its own days. Its row
+    id follows the staging rows' ids. Unchanged rows carry indicator 1. Only
+    rows in force at ``now`` can change, and only to versions that staging
+    doesn't hold yet.
     """
     keys = ["policy_version_id", "endorsement_type"]
     now_ts = as_timestamp(now)
+    held = staging.select(F.col("policy_version_id").alias("new_policy_version_id"), "endorsement_type")
+    changes = null_safe_join(changes, held, ["new_policy_version_id", "endorsement_type"], "left_anti")
     base = staging.withColumn("etl_current_indicator", F.lit(1))
     marked = null_safe_join(base, changes.withColumn("__changed", F.lit(True)), keys, "left")
-    changed = F.coalesce(F.col("__changed"), F.lit(False))
+    in_force = (F.col("version_effective_date_from") <= now_ts) & (F.col("version_effective_date_to") > now_ts)
+    changed = F.coalesce(F.col("__changed") & in_force, F.lit(False))
     cols = base.columns
     old = marked.select(
         *[
@@ -464,7 +469,9 @@ def supersede_version(
             for c in cols
         ]
     )
-    return old.unionByName(successors)
+    last = staging.agg(F.max("row_id")).first()[0] or 0
+    numbered = surrogate_row_ids(successors.drop("row_id"), keys, start=last + 1)
+    return old.unionByName(numbered)
 
 
 def version_successors(staging: DataFrame) -> DataFrame:

@@ -29,29 +29,15 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-_READS: dict[tuple[int, str], DataFrame] = {}
-
-
 def read_table(spark: SparkSession, root: str, name: str, *columns: str) -> DataFrame:
     """Read table ``name`` under ``root``, optionally keeping only ``columns``.
 
-    The source tables are inputs that a job never changes, so the DataFrame
-    of each path is kept per session: its schema and file listing are then
-    worked out once, not once per use. ``forget_tables`` drops them.
+    The files are listed anew on every call, so a long session sees files that arrive later.
     """
-    path = table_path(root, name)
-    key = (id(spark), path)
-    df = _READS.get(key)
-    if df is None:
-        df = _READS[key] = spark.read.parquet(path)
+    df = spark.read.parquet(table_path(root, name))
     return df.select(*columns) if columns else df
 
 
-def forget_tables() -> None:
-    """Drop the kept table reads, for example after the source files were replaced."""
-    _READS.clear()
-
-
 class Tables:
     """Lazy access to the tables under one root: ``Tables(spark, root).policies``."""
 

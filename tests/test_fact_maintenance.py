@@ -9,23 +9,28 @@ from covermark.plans import written_fact as wf
 from sqlcheck import duck
 
 
-def test_supersede_and_archive(spark, sf001):
-    staging = jobs.staging_written_fact(spark, sf001).checkpoint()
-    changes = wf.version_successors(staging).checkpoint()
-    now = "2025-01-01 00:00:00"
-    superseded = wf.supersede_version(staging, changes, now)
-    n_changes = changes.count()
-    assert superseded.count() == staging.count() + n_changes
+def test_supersede_and_archive(spark, sf01):
+    now = jobs.CHANGE_AS_OF
+    staging, superseded = (df.checkpoint() for df in jobs._superseded_staging(spark, sf01, now))
+    at_now = F.lit(now).cast("timestamp_ntz")
     ended = superseded.filter("etl_current_indicator = -1")
-    assert ended.count() == n_changes
-    assert ended.filter(F.col("version_effective_date_to") != F.lit(now).cast("timestamp_ntz")).count() == 0
-    starts = superseded.filter(F.col("version_effective_date_from") == F.lit(now).cast("timestamp_ntz"))
-    assert starts.count() == n_changes
+    changed = ended.count()
+    assert changed > 0
+    assert superseded.count() == staging.count() + changed
+    assert ended.filter(F.col("version_effective_date_to") != at_now).count() == 0
+    before = staging.select("row_id", F.col("version_effective_date_to").alias("before"))
+    assert ended.join(before, "row_id").filter("before <= version_effective_date_to").count() == 0
+    successors = superseded.join(staging, "row_id", "left_anti")
+    assert successors.count() == changed
+    assert successors.filter("version_effective_date_from >= version_effective_date_to OR version_num_of_days < 0").count() == 0
+    assert successors.filter("endorsement_premium < 0 AND annual_endorsement_premium >= 0").count() == 0
+    assert superseded.count() == superseded.select("row_id").distinct().count()
+    keys = superseded.groupBy("policy_version_id", "endorsement_type").count()
+    assert keys.filter("count > 1").count() == 0
     history = wf.merge_written_history(None, staging, now)
     archived = wf.archive_superseded(history, superseded)
-    assert archived.count() == history.count() + n_changes
-    added = archived.exceptAll(history)
-    assert added.filter("change_amount <> 0 OR etl_current_indicator").count() == 0
+    assert archived.count() == history.count() + changed
+    assert archived.exceptAll(history).filter("change_amount <> 0 OR etl_current_indicator").count() == 0
 
 
 def test_successors_are_next_versions(spark, sf001):
