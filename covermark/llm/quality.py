@@ -108,11 +108,10 @@ def learn_votes(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200) ->
 
 
 def fit_scorer(rows: np.ndarray, labels: np.ndarray, steps: int = 400, rate: float = 2.0, decay: float = 1e-4) -> np.ndarray:
-    """Weights of a logistic model for probabilistic labels; both classes count alike."""
+    """Weights of a logistic model for probabilistic labels."""
     weights, step_sizes = np.zeros(rows.shape[1]), np.full(rows.shape[1], 1e-6)
-    balance = labels / max(labels.sum(), 1e-9) + (1 - labels) / max((1 - labels).sum(), 1e-9)
     for _ in range(steps):
-        error = balance * (1 / (1 + np.exp(-np.clip(rows @ weights, -50, 50))) - labels)
+        error = (1 / (1 + np.exp(-np.clip(rows @ weights, -50, 50))) - labels) / max(1, len(labels))
         gradient = rows.T @ error + decay * weights
         step_sizes += gradient**2
         weights -= rate * gradient / np.sqrt(step_sizes)
@@ -133,9 +132,9 @@ def classify_quality(
     def voted(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: sum(v * 3**i for i, v in enumerate(votes(t)))).astype("int32")
 
-    @F.pandas_udf("array<float>")
+    @F.pandas_udf("binary")
     def featured(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: features(t).astype(np.float32))
+        return texts.map(lambda t: features(t).astype(np.float32).tobytes())
 
     patterns = docs.select(voted(text_col).alias("pattern")).groupBy("pattern").count().collect()
     codes = np.array([r["pattern"] for r in patterns], np.int64)
@@ -148,7 +147,7 @@ def classify_quality(
     drawn = docs.where(unit_interval(F.xxhash64(F.lit("training"), id_col, text_col)) < share)
     sample = drawn.select(voted(text_col).alias("pattern"), featured(text_col).alias("features")).collect()
     sample = [r for r in sample if r["pattern"] in label]
-    rows = np.array([r["features"] for r in sample], float).reshape(-1, HASHED)
+    rows = np.frombuffer(b"".join(r["features"] for r in sample), np.float32).reshape(-1, HASHED)
     weights = fit_scorer(rows, np.array([label[r["pattern"]] for r in sample]))
 
     @F.pandas_udf("double")
