@@ -109,7 +109,8 @@ def learn_votes(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200) ->
 
 def fit_scorer(rows: np.ndarray, labels: np.ndarray, steps: int = 400, rate: float = 2.0, decay: float = 1e-4) -> np.ndarray:
     """Weights of a logistic model for probabilistic labels."""
-    weights, step_sizes = np.zeros(rows.shape[1]), np.full(rows.shape[1], 1e-6)
+    rows, labels = rows.astype(np.float32, copy=False), labels.astype(np.float32)
+    weights, step_sizes = np.zeros(rows.shape[1], np.float32), np.full(rows.shape[1], 1e-6, np.float32)
     for _ in range(steps):
         error = (1 / (1 + np.exp(-np.clip(rows @ weights, -50, 50))) - labels) / max(1, len(labels))
         gradient = rows.T @ error + decay * weights
