@@ -169,7 +169,7 @@ def test_repeated_lines_go(spark):
 
 def test_quality_agrees_with_held_out_labels(spark, data_dir, docs):
     folder = f"{data_dir}/sf0.1"
-    judged = quality.classify_quality(spark.read.parquet(f"{folder}/documents.parquet"), training_documents=2_000)
+    judged = quality.classify_quality(spark.read.parquet(f"{folder}/documents.parquet"))
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
     found = {(r.label, r.sound): r["count"] for r in judged.join(labels, "doc_id").groupBy("label", "sound").count().collect()}
     assert found.get((1, False), 0) <= 0.001 * found[1, True]
