@@ -102,7 +102,7 @@ def learn_votes(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200) ->
         prior = (weight.sum(axis=1) + 1) / (counts.sum() + 2)
         log = np.log(prior) + sum(said[vote] @ np.log(given[:, :, vote]) for vote in (BROKEN, SOUND))
         before, sound = sound, 1 / (1 + np.exp(np.clip(log[:, 0] - log[:, 1], -50, 50)))
-        if np.abs(sound - before).max() < 1e-6:
+        if np.abs(sound - before).max(initial=0) < 1e-6:
             break
     return sound, given
 
