@@ -167,6 +167,28 @@ def test_repeated_lines_go(spark):
     assert got == {1: (rows[0][1], 0), 2: ("Other words stand here alone without company\n---", 1), 3: ("", 1), 4: (None, 0), 5: ("", 0), 6: ("fine", 1)}
 
 
+def test_closeness_matches_plain_edit_distance(spark):
+    def distance(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        return row[-1]
+
+    rng, pairs = random.Random(4), [("", ""), ("", "a"), ("0123456789", "01234567xx"), ("0123456789", "0123456xxx")]
+    for n in (5, 40, 260, 700):
+        for edits in (0, n // 10, n // 5, n // 4, n // 3):
+            a = rng.choices("abcdefgh é漢", k=n)
+            b = list(a)
+            for at in rng.sample(range(n), edits):
+                b[at] = rng.choice(["", "z", b[at] + "y"])
+            pairs += [("".join(a), "".join(b)), ("".join(a), "".join(a[n // 8 :] + a[: n // 16]))]
+    rows = lines.with_closeness(spark.createDataFrame(pairs, "line_a string, line_b string"), 0.8).collect()
+    expected = [5 * distance(a, b) <= max(len(a), len(b)) for a, b in pairs]
+    assert [r.close for r in rows] == expected and {True, False} == set(expected)
+
+
 def test_quality_agrees_with_held_out_labels(spark, data_dir, docs):
     folder = f"{data_dir}/sf0.1"
     judged = quality.classify_quality(spark.read.parquet(f"{folder}/documents.parquet"))
