@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from covermark.plans import (
     accrual,
     audits,
+    claim_payments,
     endorsements,
     events,
     ledger_maintenance,
@@ -551,3 +552,45 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def loss_maturity_triangle(spark: SparkSession, root: str) -> DataFrame:
     """Paid and incurred loss by accident month and months since the accident, with running totals."""
     return loss_reports.loss_maturity_triangle(loss_ledger(spark, root))
+
+
+def reserve_rollforward(spark: SparkSession, root: str) -> DataFrame:
+    """Opening reserve, new losses, payments and closing reserve per reporting code and month."""
+    return loss_reports.reserve_rollforward(loss_ledger(spark, root))
+
+
+def claim_payor(spark: SparkSession, root: str) -> DataFrame:
+    """The provider of the successful payment behind each reserve entry."""
+    t = _t(spark, root)
+    return claim_payments.claim_payor(t.reserve_changes, t.claim_items, t.claims, t.payment_transactions)
+
+
+def reconcile_claim_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Invoices whose booked and transferred claim payments differ."""
+    t = _t(spark, root)
+    return claim_payments.reconcile_claim_payments(t.reserve_changes, t.claim_items, t.payment_transactions)
+
+
+def late_premium_adjustments(spark: SparkSession, root: str) -> DataFrame:
+    """Premium that became known after the close of its month."""
+    t = _t(spark, root)
+    return premium_reports.late_premium_adjustments(t.premium_activities, t.daily_earned_premium)
+
+
+def legacy_endorsement_report(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """The old monthly endorsement report beside the monthly accrual."""
+    return accrual.legacy_endorsement_report(_t(spark, root).old_endorsement_report, monthly_premium_accrual(spark, root, as_of))
+
+
+def written_premium_without_repeats(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
+    """Monthly written premium as reported and with each booking once.
+
+    Under ``dest`` (by default a new folder in the work dir), ``clean`` takes the activity log without
+    repeats and ``surplus`` the rows left out; both get a new version on every run.
+    """
+    dest = dest or scratch_path(spark, "premium-bookings")
+    activities = _t(spark, root).premium_activities
+    reload_table(premium_reports.first_bookings(activities), f"{dest}/clean")
+    stored = VersionedTable(spark, f"{dest}/clean").read()
+    reload_table(activities.exceptAll(stored), f"{dest}/surplus")
+    return premium_reports.written_premium_without_repeats(stored, VersionedTable(spark, f"{dest}/surplus").read())

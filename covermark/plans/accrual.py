@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from covermark.functions.dates import as_timestamp, days_in_year, local_time, month_label
+from covermark.functions.money import MONEY
 from covermark.plans.written_fact import _version_rows
 
 
@@ -127,3 +128,28 @@ def earned_endorsement_by_month(monthly: DataFrame, versions: DataFrame) -> Data
         F.sum("monthly_written").alias("written"),
         F.countDistinct("policy_id").alias("policies"),
     )
+
+
+def legacy_endorsement_report(old_report: DataFrame, monthly: DataFrame, covered: str = "earthquake") -> DataFrame:
+    """The old monthly report's written premium beside the accrual's, per policy version and month.
+
+    The old report knows only the endorsement type ``covered``. A side without a row is NULL, which
+    shows months that only one of the two reports. Stacking both sides takes one shuffle.
+    """
+    old = old_report.select(
+        "policy_id",
+        "policy_version_id",
+        F.trunc("month", "month").alias("month"),
+        F.coalesce("endorsement_written_premium", F.lit(0)).cast(MONEY).alias("legacy"),
+        F.lit(None).cast("double").alias("accrued"),
+    )
+    new = monthly.filter(F.col("endorsement_type") == covered).select(
+        "policy_id",
+        "policy_version_id",
+        F.trunc("first_day", "month").alias("month"),
+        F.lit(None).cast(MONEY).alias("legacy"),
+        F.col("monthly_written").cast("double").alias("accrued"),
+    )
+    return old.unionByName(new).groupBy("policy_id", "policy_version_id", "month").agg(
+        F.sum("legacy").cast(MONEY).alias("legacy_written"), F.sum("accrued").alias("accrued_written")
+    )

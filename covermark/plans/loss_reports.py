@@ -384,3 +384,43 @@ def loss_maturity_triangle(ledger: DataFrame) -> DataFrame:
         F.when(placed, F.sum("paid").over(running)).cast(MONEY).alias("cumulative_paid"),
         F.when(placed, F.sum("incurred").over(running)).cast(MONEY).alias("cumulative_incurred"),
     )
+
+
+def reserve_rollforward(ledger: DataFrame) -> DataFrame:
+    """Opening reserve, new losses, payments and closing reserve per reporting code and month.
+
+    Months without entries are there too, from a code's first month to its last. Amounts are gross of
+    salvage and subrogation. Losses count for the current year when they happened in the year they are
+    booked in. Entries without an accounting date belong to no month. The running totals go over one row
+    per code and month.
+    """
+    paid = F.col("direct_losses_paid") + F.col("direct_lae_paid")
+    unpaid = F.col("unpaid_losses_reported") + F.col("direct_unpaid_lae_reported")
+    current = F.coalesce(F.year("time_of_loss") == F.year("accounting_date"), F.lit(False))
+    amounts = {"current": F.when(current, paid + unpaid), "other": F.when(~current, paid + unpaid), "paid": paid, "unpaid": unpaid}
+
+    def totals(rows: DataFrame, values: dict) -> DataFrame:
+        sums = [F.coalesce(F.sum(value), F.lit(0)).cast(MONEY).alias(name) for name, value in values.items()]
+        return rows.groupBy("reporting_code", "month").agg(*sums)
+
+    dated = ledger.filter(F.col("accounting_date").isNotNull())
+    cells = totals(dated.withColumn("month", F.trunc("accounting_date", "month")), amounts)
+    by_month = Window.partitionBy("reporting_code").orderBy("month")
+    # Each cell also stands for the months without entries that follow it.
+    following = F.coalesce(F.add_months(F.lead("month").over(by_month), -1), F.col("month"))
+    months = cells.withColumn("of", F.explode(F.sequence("month", following, F.expr("INTERVAL 1 MONTH"))))
+    own = F.col("of") == F.col("month")
+    filled = months.select(
+        "reporting_code", F.col("of").alias("month"), *[F.when(own, F.col(c)).otherwise(0).cast(MONEY).alias(c) for c in amounts]
+    )
+    closing = F.sum("unpaid").over(by_month.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    balanced = filled.withColumn("closing", closing)
+    return balanced.select(
+        "reporting_code",
+        "month",
+        (F.col("closing") - F.col("unpaid")).cast(MONEY).alias("opening_reserve"),
+        F.col("current").alias("incurred_current_year"),
+        F.col("other").alias("incurred_other_years"),
+        "paid",
+        F.col("closing").cast(MONEY).alias("closing_reserve"),
+    )

@@ -14,7 +14,7 @@ small slice, which is then ordered exactly.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -24,6 +24,7 @@ from pyspark.sql.types import TimestampNTZType
 
 from covermark.operators.grouping import latest_per_key
 from covermark.operators.joins import null_safe_join
+from covermark.sources.store import append_rows, create_table
 
 # A slice this many times the remaining limit (or smaller) is ordered exactly.
 EXACT_SLICE_FACTOR = 4
@@ -311,3 +312,24 @@ class IncrementalSync:
 
     def read(self) -> DataFrame:
         return self.table.read()
+
+
+def insert_new_rows(source: DataFrame, path: str, columns: Mapping[str, str], keys: Sequence[str], sync_col: str) -> int:
+    """Append to the table at ``path`` the source rows it doesn't know yet; rows already there never change.
+
+    ``columns`` gives each target column its source column; ``keys`` and ``sync_col`` are target
+    columns. The table is created if it is missing. Only rows newer than the target's newest are read;
+    of several with the same keys the oldest counts. Returns the number of rows added.
+    """
+    spark = source.sparkSession
+    renamed = source.select(*[F.col(old).alias(new) for new, old in columns.items()])
+    create_table(spark, path, renamed.schema)
+    target = spark.read.parquet(path)
+    staged = incremental_extract(renamed, sync_col, target.agg(F.max(sync_col)).first()[0], None)
+    payload = [c for c in renamed.columns if c not in keys]
+    undated = F.col(sync_col).isNull().alias("__undated")
+    first = staged.groupBy(*keys).agg(F.min(F.struct(undated, F.col(sync_col).alias("__at"), *payload)).alias("row"))
+    rows = first.select(*keys, *[F.col(f"row.{c}").alias(c) for c in payload]).select(*renamed.columns)
+    known = target.count()
+    append_rows(rows.join(target.select(*keys), list(keys), "left_anti").select(*renamed.columns), path)
+    return spark.read.parquet(path).count() - known

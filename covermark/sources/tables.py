@@ -22,6 +22,8 @@ TABLES = (
     "reserve_changes",
     "adjuster_fees",
     "subrogation_logs",
+    "payment_transactions",
+    "old_endorsement_report",
 )
 
 
