@@ -408,7 +408,9 @@ def reserve_rollforward(ledger: DataFrame) -> DataFrame:
     by_month = Window.partitionBy("reporting_code").orderBy("month")
     # Each cell also stands for the months without entries that follow it.
     following = F.coalesce(F.add_months(F.lead("month").over(by_month), -1), F.col("month"))
-    months = cells.withColumn("of", F.explode(F.sequence("month", following, F.expr("INTERVAL 1 MONTH"))))
+    months = cells.withColumn("until", following).withColumn(
+        "of", F.explode(F.sequence("month", "until", F.expr("INTERVAL 1 MONTH")))
+    )
     own = F.col("of") == F.col("month")
     filled = months.select(
         "reporting_code", F.col("of").alias("month"), *[F.when(own, F.col(c)).otherwise(0).cast(MONEY).alias(c) for c in amounts]
