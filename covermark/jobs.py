@@ -594,3 +594,26 @@ def written_premium_without_repeats(spark: SparkSession, root: str, dest: str |
     stored = VersionedTable(spark, f"{dest}/clean").read()
     reload_table(activities.exceptAll(stored), f"{dest}/surplus")
     return premium_reports.written_premium_without_repeats(stored, VersionedTable(spark, f"{dest}/surplus").read())
+
+
+def ultimate_losses(spark: SparkSession, root: str, valuation: str = "2024-12-31") -> DataFrame:
+    """Expected final cost of the losses of each accident quarter."""
+    return loss_reports.ultimate_losses(loss_ledger(spark, root), valuation)
+
+
+def all_lines_loss_summary(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
+    """Monthly losses of the car, home and pet lines per country.
+
+    The rows behind it are written in the consolidated report shape to ``dest`` (by default a new folder
+    in the work dir), with a partition for each line.
+    """
+    t = _t(spark, root)
+    dest = dest or scratch_path(spark, "all-lines")
+    lines = {
+        "car": {"car": loss_reports.ledger_as_report(loss_ledger(spark, root))},
+        "home": {"us_home": t.home_loss_report},
+        "pet": {"pet": t.pet_loss_report},
+    }
+    for line, report in lines.items():
+        loss_reports.consolidate_loss_reports(**report).write.parquet(f"{dest}/line={line}")
+    return loss_reports.all_lines_loss_summary(spark.read.parquet(dest))

@@ -426,3 +426,75 @@ def reserve_rollforward(ledger: DataFrame) -> DataFrame:
         "paid",
         F.col("closing").cast(MONEY).alias("closing_reserve"),
     )
+
+
+def ledger_as_report(ledger: DataFrame) -> DataFrame:
+    """The car ledger with a loss report's names for its claim and country, for ``consolidate_loss_reports``."""
+    return ledger.withColumns({"general_claim": F.col("claim_public_id"), "country": F.col("country_claim_occurred")})
+
+
+def all_lines_loss_summary(rows: DataFrame) -> DataFrame:
+    """Monthly losses per ``line`` and country over consolidated report rows; a country's case doesn't matter."""
+
+    def total(*columns: str) -> Column:
+        value = sum((F.coalesce(c, F.lit(0)) for c in columns[1:]), F.coalesce(columns[0], F.lit(0)))
+        return F.coalesce(F.sum(value), F.lit(0)).cast(MONEY)
+
+    return rows.groupBy(
+        "line", F.upper(F.trim("country")).alias("country"), F.trunc("accounting_date", "month").alias("month")
+    ).agg(
+        total("direct_losses_paid").alias("direct_losses_paid"),
+        total("unpaid_losses_reported").alias("unpaid_losses_reported"),
+        total("salvage_received_direct", "subro_received_direct").alias("recoveries_received"),
+        total("salvage_anticipated_direct", "subro_anticipated_direct").alias("recoveries_anticipated"),
+        total("losses_incurred_direct").alias("losses_incurred_direct"),
+        total("direct_lae_paid").alias("direct_lae_paid"),
+        total("direct_unpaid_lae_reported").alias("direct_unpaid_lae_reported"),
+        total("lae_incurred_direct").alias("lae_incurred_direct"),
+        F.countDistinct("general_claim").alias("claims"),
+    )
+
+
+def _quarters(day: Column) -> Column:
+    return F.year(day) * 4 + F.quarter(day)
+
+
+def ultimate_losses(ledger: DataFrame, valuation: str | _dt.date) -> DataFrame:
+    """Expected final cost of each accident quarter's losses by the chain-ladder method.
+
+    The growth of incurred losses from one age to the next comes from all quarters that have reached
+    the later age. A quarter's losses so far grow by the factors of the ages it hasn't reached. After
+    the first aggregate there is one row per quarter and age.
+    """
+    day = as_date(valuation)
+    happened = F.to_date("time_of_loss")
+    cells = (
+        ledger.filter((F.col("accounting_date") <= day) & (happened <= day))
+        .groupBy(
+            F.to_date(F.trunc(happened, "quarter")).alias("quarter"),
+            F.greatest(_quarters(F.col("accounting_date")) - _quarters(happened), F.lit(0)).alias("age"),
+        )
+        .agg(F.sum(F.col("losses_incurred_direct") + F.col("lae_incurred_direct")).alias("incurred"))
+    )
+    reached = (_quarters(day) - _quarters(F.col("quarter"))).alias("reached")
+    empty = cells.select("quarter").distinct().select(
+        "quarter", F.explode(F.sequence(F.lit(0), reached)).alias("age"), F.lit(0).cast(MONEY).alias("incurred")
+    )
+    by_age = Window.partitionBy("quarter").orderBy("age")
+    dense = cells.unionByName(empty).groupBy("quarter", "age").agg(F.sum("incurred").alias("incurred"))
+    so_far = dense.withColumn("total", F.sum("incurred").over(by_age)).withColumn("next", F.lead("total").over(by_age))
+    grown = so_far.filter(F.col("next").isNotNull()).groupBy(F.col("age").alias("from_age")).agg(
+        F.sum("total").cast("double").alias("before"), F.sum("next").cast("double").alias("after")
+    )
+    growth = F.when(F.col("before") == 0, 1.0).otherwise(F.try_divide("after", "before"))
+    # One row per age, so one task can hold them.
+    later = Window.orderBy(F.col("from_age").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    factors = grown.withColumn("growth", growth).select("from_age", F.product("growth").over(later).alias("factor"))
+    factor = F.coalesce("factor", F.lit(1.0))
+    return so_far.filter(F.col("next").isNull()).join(factors, F.col("age") == F.col("from_age"), "left").select(
+        F.col("quarter").alias("accident_quarter"),
+        F.col("age").cast("int").alias("age_quarters"),
+        F.col("total").cast(MONEY).alias("incurred_to_date"),
+        factor.alias("factor_to_ultimate"),
+        (F.col("total").cast("double") * factor).alias("ultimate_losses"),
+    )

@@ -24,6 +24,8 @@ TABLES = (
     "subrogation_logs",
     "payment_transactions",
     "old_endorsement_report",
+    "home_loss_report",
+    "pet_loss_report",
 )
 
 
