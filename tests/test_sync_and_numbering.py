@@ -191,3 +191,14 @@ def test_keyed_table_reads_agree_on_both_paths(spark, monkeypatch):
     shuffled_read = job.read()
     assert broadcast_read.count() == shuffled_read.count() == 30
     assert broadcast_read.exceptAll(shuffled_read).count() == 0
+
+
+def test_new_rows_are_appended_and_known_ones_stay(spark, tmp_path):
+    path, columns = str(tmp_path / "register"), {"key": "id", "state": "status", "at": "updated"}
+    schema = "id long, status string, updated int, other string"
+    first = spark.createDataFrame([(1, "open", 5, "x"), (2, None, None, "x")], schema)
+    assert sync.insert_new_rows(first, path, columns, ["key"], "at") == 2
+    later = spark.createDataFrame([(1, "closed", 9, "x"), (3, "late", 8, "x"), (3, "new", 7, "x"), (4, "old", 5, "x")], schema)
+    assert sync.insert_new_rows(later, path, columns, ["key"], "at") == 1
+    assert sync.insert_new_rows(later, path, columns, ["key"], "at") == 0
+    assert {tuple(r) for r in spark.read.parquet(path).collect()} == {(1, "open", 5), (2, None, None), (3, "new", 7)}
