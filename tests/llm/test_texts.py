@@ -167,6 +167,22 @@ def test_repeated_lines_go(spark):
     assert got == {1: (rows[0][1], 0), 2: ("Other words stand here alone without company\n---", 1), 3: ("", 1), 4: (None, 0), 5: ("", 0), 6: ("fine", 1)}
 
 
+def test_lines_with_one_changed_word_go(spark):
+    # Made-up words; every line comes a second time with one word replaced.
+    rng, rows, sizes = random.Random(8), [], (5, 6, 8, 10, 15, 20, 30, 50)
+    word = lambda: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(5, 9)))
+    for n in sizes:
+        for _ in range(150):
+            line = [word() for _ in range(n)]
+            at = rng.randrange(n)
+            edited = [*line[:at], line[at][:2] + word()[: len(line[at]) - 2], *line[at + 1 :]]
+            rows += [(len(rows), " ".join(line), n), (len(rows) + 1, " ".join(edited), n)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, n int")
+    removed = lines.drop_repeated_lines(table).where("removed_lines = 1").groupBy("n", F.col("doc_id") % 2).count().collect()
+    found = {r.n: r["count"] / 150 for r in removed}
+    assert len(removed) == len(sizes) and all(found[n] >= (0.85 if n < 10 else 0.9) for n in sizes), found
+
+
 def test_closeness_matches_plain_edit_distance(spark):
     def distance(a, b):
         row = list(range(len(b) + 1))
