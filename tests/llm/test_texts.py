@@ -183,6 +183,19 @@ def test_lines_with_one_changed_word_go(spark):
     assert len(removed) == len(sizes) and all(found[n] >= (0.85 if n < 10 else 0.9) for n in sizes), found
 
 
+def test_edited_lines_of_short_words_or_without_blanks_go(spark):
+    # Made-up lines, each with an edited copy.
+    pairs = [
+        ("we had to go and see if the old man was in his bed by ten", "we had to go and see if the old man was in his hut by ten"),
+        ("the fox ran to an old red barn at six in the morning", "the fox ran to an old red barn at ten in the morning"),
+        ("保険契約の更新は毎年一月に行われます", "保険契約の更新は毎年二月に行われます"),
+        ("我们每天早上都在公园里跑步然后吃早饭", "我们每天早上都在公园里散步然后吃早饭"),
+    ]
+    rows = [(i, line) for i, line in enumerate(line for pair in pairs for line in pair)] + [(8, "one two three four"), (9, "one two three fours")]
+    got = {r.doc_id: r.removed_lines for r in lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: i % 2 if i < 8 else 0 for i in range(10)}
+
+
 def test_closeness_matches_plain_edit_distance(spark):
     def distance(a, b):
         row = list(range(len(b) + 1))
