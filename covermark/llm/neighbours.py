@@ -29,6 +29,16 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.sqrt((vectors * vectors).sum(axis=1, keepdims=True))
 
 
+def spread_rows(units: np.ndarray, wanted: int) -> np.ndarray:
+    """``wanted`` of the rows, each the farthest from those before it; a dense group gives few of them."""
+    chosen, nearest = [], np.full(len(units), -np.inf)
+    for _ in range(min(wanted, len(units))):
+        chosen.append(int(nearest.argmin()))
+        nearest = np.maximum(nearest, units @ units[chosen[-1]])
+        nearest[chosen[-1]] = np.inf
+    return units[chosen]
+
+
 def pivot_order(units: np.ndarray, pivots: np.ndarray, named: int) -> np.ndarray:
     """The ``named`` nearest pivots of each row, nearest first."""
     return np.argsort(-(units @ pivots.T), axis=1, kind="stable")[:, :named]
@@ -103,6 +113,7 @@ def nearest_vectors(
     id_col: str = "vec_id",
     vector_col: str = "embedding",
     pivots: int = 64,
+    sample: int = 2_000,
     named: int = 64,
     share: float = 0.25,
     block_rows: int = 16_384,
@@ -110,7 +121,7 @@ def nearest_vectors(
     """The ``wanted`` vectors of largest cosine to each query: ``query_id, rank, vec_id, score``.
 
     ``queries`` are rows of the same table; a query is no answer to itself. Ties go to the smaller
-    id. ``pivots`` is the size of the sample on which the index is fitted, ``named`` how many of
+    id. ``pivots`` are chosen far apart from a ``sample`` of the vectors, ``named`` is how many of
     them represent a vector, and ``share`` the part of each block that is measured exactly: more of
     it finds more. Vectors that are NULL or zero or hold NULL or a non-finite component take no
     part. All vectors must have the same length.
@@ -121,8 +132,8 @@ def nearest_vectors(
         asked.join(entries.select("vector", "vector_key"), "vector").select(F.col("id").alias("query_id"), "vector_key")
     )
     sought = saved(entries.join(asked.select("vector_key").distinct(), "vector_key").select("vector_key", "vector"))
-    chosen = entries.orderBy(F.xxhash64("vector_key")).select("vector").limit(pivots).collect()
-    units = unit_rows(np.array([r["vector"] for r in chosen])) if chosen else np.empty((0, 0))
+    chosen = entries.orderBy(F.xxhash64("vector_key")).select("vector").limit(sample).collect()
+    units = spread_rows(unit_rows(np.array([r["vector"] for r in chosen])), pivots) if chosen else np.empty((0, 0))
 
     blocks = max(1, math.ceil(entries.count() / block_rows))
     query_blocks = max(1, math.ceil(sought.count() / block_rows))

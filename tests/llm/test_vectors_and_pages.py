@@ -31,6 +31,26 @@ def test_nearest_vectors_are_found(spark, data_dir):
     assert hits >= 0.95 * 5 * len(found)
 
 
+def test_a_group_of_near_copies_hides_no_neighbours(spark, data_dir):
+    rows = spark.read.parquet(f"{data_dir}/sf0.1/embeddings.parquet").orderBy("vec_id").collect()
+    units = np.array([r.embedding for r in rows], float)
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    even = len(units)
+    noise = np.random.default_rng(1).standard_normal((even // 2, units.shape[1])) * 0.1 / units.shape[1] ** 0.5
+    units = np.concatenate([units, units[7] + noise])
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    table = spark.createDataFrame(list(enumerate(units.tolist())), "vec_id long, embedding array<double>")
+    hits = {True: [], False: []}
+    found: dict = {}
+    for r in nearest_vectors(table, table.where("vec_id % 20 = 0")).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    for at in range(0, len(units), 20):
+        scores = units @ units[at]
+        scores[at] = -2
+        hits[at < even].append(len(found[at] & set(np.argsort(-scores)[:5].tolist())) / 5)
+    assert np.mean(hits[True]) >= 0.9 and np.mean(hits[False]) >= 0.9, {k: np.mean(v) for k, v in hits.items()}
+
+
 def test_odd_vectors(spark):
     rows = [(i, [1.0, 0.0]) for i in range(20)] + [(20, [1.0, 1.0]), (21, [0.0, 0.0]), (22, None), (23, [None, 1.0]), (24, [float("nan"), 1.0]), (25, []), (20, [1.0, 1.0])]
     table = spark.createDataFrame([(*r, 1) for r in rows], "vec_id long, embedding array<double>, block int")
