@@ -18,6 +18,13 @@ ROUNDS = 8
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 CARD = r"(?<![\p{L}\p{N}])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})(?![\p{L}\p{N}])"
 PHONE = r"(?<![\p{L}\p{N}])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![\p{L}\p{N}])"
+#: A plus sign and a country code; no code begins another one.
+COUNTRY = r"\+(?>[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9][0-9]{2})"
+#: Codes 1 and 7 have ten digits behind them. Elsewhere groups and lengths differ; amounts such as +20 000 000 don't count.
+INTERNATIONAL = (
+    r"(?<![\p{L}\p{N}])(?:\+[17](?:[ ()./-]{0,2}[0-9]){10}(?![\p{L}\p{N}])"
+    rf"|(?!\+[17]){COUNTRY}(?=[ ()./-]{{0,2}}0?[ ()./-]{{0,2}}[1-9])(?:[ ()./-]{{0,2}}[0-9]){{7,12}}(?![./-]?[\p{{L}}\p{{N}}]))"
+)
 SOCIAL = r"(?<![\p{L}\p{N}-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![\p{L}\p{N}-])"
 OCTET = "(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])"
 ADDRESS = rf"(?<![\p{{L}}\p{{N}}.]){OCTET}(?:\.{OCTET}){{3}}(?!\.?[\p{{L}}\p{{N}}])"
@@ -96,6 +103,13 @@ def _phone(found: Column, key: str) -> Column:
     return _refilled(found, F.concat(F.substr(digits, F.lit(1), code), _digits_permuted(F.substr(digits, code + 1), key, "phone")))
 
 
+def _international(found: Column, key: str) -> Column:
+    """The country code stays; all digits after it change."""
+    digits = F.regexp_replace(found, "[^0-9]", "")
+    code = F.length(F.regexp_extract(found, f"^{COUNTRY}", 0)) - 1
+    return _refilled(found, F.concat(F.substr(digits, F.lit(1), code), _digits_permuted(F.substr(digits, code + 1), key, "phone")))
+
+
 def _social(found: Column, key: str) -> Column:
     return _refilled(found, _digits_permuted(F.regexp_replace(found, "-", ""), key, "social"))
 
@@ -109,15 +123,18 @@ def _address(found: Column, key: str) -> Column:
 
 
 def _date(found: Column, key: str) -> Column:
-    """Dates that no calendar has stay. Of day and month in 03/04/2020 the day comes first."""
+    """Dates that no calendar has stay. Of day and month in 03/04/2020 the day comes first, in 12/31/1999 it can't."""
     year_first = found.like("____-%")
     parts = F.split(found, "[-/.]")
     iso = F.when(year_first, found).otherwise(F.concat_ws("-", parts[2], parts[1], parts[0]))
-    day = F.try_to_date(iso, "yyyy-MM-dd")
+    usual = F.try_to_date(iso, "yyyy-MM-dd")
+    month_first = F.when(~year_first, F.try_to_date(F.concat_ws("-", parts[2], parts[0], parts[1]), "yyyy-MM-dd"))
+    day = F.coalesce(usual, month_first)
     number = F.datediff(day, F.lit(FIRST_DAY).cast("date"))
     halves = permuted(F.floor(number / DAYS[1]), number % DAYS[1], tuple(F.lit(d) for d in DAYS), key, "date")
     other = F.date_add(F.lit(FIRST_DAY).cast("date"), (halves["a"] * DAYS[1] + halves["b"]).cast("int"))
-    digits = F.when(year_first, F.date_format(other, "yyyyMMdd")).otherwise(F.date_format(other, "ddMMyyyy"))
+    form = F.when(year_first, F.date_format(other, "yyyyMMdd")).when(usual.isNull(), F.date_format(other, "MMddyyyy"))
+    digits = form.otherwise(F.date_format(other, "ddMMyyyy"))
     return F.when(day.isNull(), found).otherwise(_refilled(found, digits))
 
 
@@ -127,7 +144,15 @@ def _email(found: Column, key: str) -> Column:
 
 
 #: Formats in the order in which they are tried.
-FORMATS = ((EMAIL, _email), (CARD, _card), (SOCIAL, _social), (PHONE, _phone), (ADDRESS, _address), (DATE, _date))
+FORMATS = (
+    (EMAIL, _email),
+    (CARD, _card),
+    (SOCIAL, _social),
+    (INTERNATIONAL, _international),
+    (PHONE, _phone),
+    (ADDRESS, _address),
+    (DATE, _date),
+)
 ANY = "|".join(f"(?:{pattern})" for pattern, _ in FORMATS)
 
 

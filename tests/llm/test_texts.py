@@ -243,3 +243,17 @@ def test_pseudonyms_keep_format_and_link(spark):
     phone = rows.where("doc_id = 2").select(F.lit(got[2][0]).rlike(r"^\+1 \(\d{3}\) \d{3}-\d{4} \d+\.\d+\.\d+\.\d+ \d{4}-\d\d-\d\d \d\d/\d\d/\d{4} 2023-02-30$"))
     assert phone.first()[0] and got[2][1] == 4
     assert "jo@" not in got[3][0] and got[4] == (None, 0) and got[5] == ("", 0) and got[6] == (texts[6], 0)
+
+
+def test_pseudonyms_of_other_countries_forms(spark):
+    # Made-up personal data; the last two texts hold none.
+    texts = ["due 12/31/1999.", "on 12.31.1999", "+49 30 12345678", "+33 1 23 45 67 89 10.0.0.255", "+4930 12345678", "+34 912 345 678, 31/12/1999", "+39 06 1234567", "13/32/1999", "+20 000 000"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [(r.text, r.replaced) for r in pseudonyms.pseudonymise(rows, "secret").orderBy("doc_id").collect()]
+    assert [n for _, n in got] == [1, 1, 1, 2, 1, 2, 1, 0, 0] and [text for text, _ in got[-2:]] == texts[-2:]
+    shape = lambda text: "".join("0" if c.isdigit() else c for c in text)
+    assert all(shape(new) == shape(old) for i, ((new, _), old) in enumerate(zip(got, texts)) if i != 3)
+    assert got[2][0].startswith("+49 ") and got[2][0].replace(" ", "") == got[4][0].replace(" ", "")
+    assert got[3][0].startswith("+33 ") and "23 45 67" not in got[3][0] and "10.0.0.255" not in got[3][0]
+    month, day, _ = got[0][0].removeprefix("due ").split("/")
+    assert 1 <= int(month) <= 12 and 1 <= int(day) <= 31
