@@ -30,6 +30,9 @@ LETTERS = UPPER + UPPER.lower() + bytes(range(0x80, 0x100))
 SYMBOLS = b"#$%&*+/<=>@\\^_`{|}~!"
 SOUND, BROKEN, SILENT = 1, 0, 2
 HASHED = 1 << 12
+#: Heuristics on words (variety, function words, length), which runs of character classes don't show.
+ON_WORDS = (3, 4, 5)
+FEATURES = HASHED + 2 * len(ON_WORDS)
 
 #: Replaces each byte by what features see: capitals, other letters, digits, white space, or itself.
 _KINDS = {b"A": UPPER, b"a": LETTERS[len(UPPER) :], b"0": b"0123456789", b" ": b" \t\n\v\f\r"}
@@ -65,22 +68,26 @@ def votes(text: str | None) -> list[int]:
 
 
 def features(text: str | None) -> np.ndarray:
-    """Hashed features of a whole text: short runs of character classes, and repeated words.
+    """Features of a whole text: hashed short runs of character classes, repeated words, and what heuristics say of its words.
 
     The values are square roots of shares, so texts of all lengths compare.
     """
     data = np.frombuffer((text or "").encode().translate(CLASSES), np.uint8)
     runs = data[np.flatnonzero(np.diff(data, prepend=0))].astype(np.uint32)
-    counts = np.zeros(HASHED)
+    counts = np.zeros(FEATURES)
     for width in (2, 3, 4):
         if len(runs) >= width:
             hashed = np.full(len(runs) - width + 1, width, np.uint32)
             for i in range(width):
                 hashed = (hashed ^ runs[i : len(runs) - width + 1 + i]) * np.uint32(0x9E3779B1)
-            counts += np.bincount(hashed >> 20, minlength=HASHED) / len(runs)
+            counts[:HASHED] += np.bincount(hashed >> 20, minlength=HASHED) / len(runs)
     words = (text or "").split()
     counts[0] += sum(map(eq, words, words[1:])) / max(1, len(words))
     counts[1] += len(words) > 0
+    said = votes(text)
+    for i, heuristic in enumerate(ON_WORDS):
+        if said[heuristic] != SILENT:
+            counts[HASHED + 2 * i + said[heuristic]] = 1
     return np.sqrt(counts)
 
 
@@ -148,7 +155,7 @@ def classify_quality(
     drawn = docs.where(unit_interval(F.xxhash64(F.lit("training"), id_col, text_col)) < share)
     sample = drawn.select(voted(text_col).alias("pattern"), featured(text_col).alias("features")).collect()
     sample = [r for r in sample if r["pattern"] in label]
-    rows = np.frombuffer(b"".join(r["features"] for r in sample), np.float32).reshape(-1, HASHED)
+    rows = np.frombuffer(b"".join(r["features"] for r in sample), np.float32).reshape(-1, FEATURES)
     weights = fit_scorer(rows, np.array([label[r["pattern"]] for r in sample]))
 
     @F.pandas_udf("double")

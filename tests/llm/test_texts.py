@@ -229,6 +229,22 @@ def test_quality_agrees_with_held_out_labels(spark, data_dir, docs):
     assert not any(odd[i] for i in (1, 2, 3)) and quality.classify_quality(docs.limit(0)).count() == 0
 
 
+def test_junk_with_normal_punctuation_goes(spark, data_dir):
+    # Made-up junk: sentences repeated many times, and sentences of random letters.
+    rng = random.Random(3)
+    word = lambda: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(2, 9)))
+    sentence = lambda: " ".join([word().capitalize(), *(word() for _ in range(rng.randint(5, 14)))]) + "."
+    adverts = ("Buy cheap pills here.", "Click now to win.", "Best price for all watches.", "Free money waits today.")
+    junk = [(-i, " ".join([rng.choice(adverts)] * rng.randint(50, 300))) for i in range(1, 61)]
+    junk += [(-i, " ".join(sentence() for _ in range(rng.randint(8, 30)))) for i in range(101, 161)]
+    table = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet").select("doc_id", "text")
+    judged = quality.classify_quality(table.union(spark.createDataFrame(junk, "doc_id long, text string"))).checkpoint()
+    kept = [r.doc_id for r in judged.where("sound AND doc_id < 0").collect()]
+    assert sum(i > -100 for i in kept) <= 3 and sum(i < -100 for i in kept) <= 12, kept
+    clean = spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet").where("quality = 1").join(judged, "doc_id")
+    assert clean.where("NOT sound").count() <= 0.001 * clean.count()
+
+
 def test_pseudonyms_keep_format_and_link(spark):
     # Made-up personal data; the second card number fails its check digit.
     card, wrong = "4539578763621486", "4539578763621487"
