@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,19 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def text_slices(texts: list[str | None], letters: int = 2_000_000) -> Iterator[slice]:
+    """Neighbouring texts of about ``letters`` letters together, so that what is made of a batch stays small."""
+    start = total = 0
+    for i, text in enumerate(texts):
+        size = len(text or "")
+        if total and total + size > letters:
+            yield slice(start, i)
+            start, total = i, 0
+        total += size
+    if start < len(texts):
+        yield slice(start, len(texts))
+
+
 def unit_interval(hashed: Column) -> Column:
     """A 64-bit hash as a number in [0, 1)."""
     return F.shiftrightunsigned(hashed, 11) / F.lit(float(1 << 53))

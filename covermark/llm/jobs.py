@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 
 from covermark.llm.bpe import column_functions
 from covermark.llm.exact import exact_duplicates
+from covermark.llm.language import identify_language, learn_languages
 from covermark.llm.lines import drop_repeated_lines
 from covermark.llm.mixing import mix_sources
 from covermark.llm.neighbours import nearest_vectors
+from covermark.llm.periodic import collapse_runs
+from covermark.llm.phrases import collocations
 from covermark.llm.pseudonyms import pseudonymise
 from covermark.llm.quality import classify_quality
 from covermark.llm.sharding import assign_shards
@@ -94,3 +97,38 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def kept_documents(spark: SparkSession, folder: str) -> DataFrame:
     """For every document the one that stays of all with equal text."""
     return exact_duplicates(read_table(spark, folder, "documents", "doc_id", "text"))
+
+
+def repetition_report(docs: DataFrame) -> DataFrame:
+    """For every document how many runs it has, the longest one, and digests of all runs and of the text without them.
+
+    Of equally long runs the one that starts first counts, then the one of smaller period.
+    """
+    found = collapse_runs(docs.select("doc_id", "text"))
+    ranked = F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("before"), (-r["period"]).alias("finer")))
+    line = lambda r: F.format_string("%d,%d,%d\n", r["start"], r["length"], r["period"])
+    listed = found.withColumns({"longest": F.array_max(ranked), "lines": F.array_join(F.transform("runs", line), "")})
+    return listed.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.before")).alias("start"),
+        F.col("longest.length").alias("length"),
+        (-F.col("longest.finer")).alias("period"),
+        F.expr("1000 * longest.length div -longest.finer").alias("exponent_milli"),
+        F.sha2("lines", 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def frequent_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's phrases whose words belong together most."""
+    return collocations(read_table(spark, folder, "documents", "lang", "text"))
+
+
+def document_languages(spark: SparkSession, folder: str, folds: int = 5) -> DataFrame:
+    """The predicted language of every document, learned from all folds of the labelled documents but the first."""
+    docs = read_table(spark, folder, "documents", "doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % folds == 0
+    identifier = learn_languages(docs.where(~held_out))
+    found = identify_language(identifier, docs.select("doc_id", "text", held_out.alias("held_out")))
+    return found.select("doc_id", "held_out", F.col("language.lang").alias("lang_pred"), "language.score", "language.accepted")
