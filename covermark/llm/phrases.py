@@ -7,19 +7,19 @@ dictionary from which the whole corpus could be put together again, so phrases a
 distinct chunk once, times its frequency. Neighbouring chunks overlap by one word less than the longest
 phrase has, and a phrase counts in the chunk that owns its first word.
 
-A phrase can be frequent only if all pairs of neighbouring words in it are. Pairs are counted first,
-by hash; the frequent ones set bits in a sieve of fixed size, and only phrases that pass it are
-spelled out and counted. The sieve lets some rare phrases through, whose exact counts then rule them
-out, but it stops no frequent one.
+Most phrases are rare, so they are first counted by a short hash. What may be frequent sets a bit in a
+sieve of fixed size, and only phrases that pass it are spelled out and counted. The sieve lets some rare
+phrases through, whose exact counts then rule them out, but it stops no frequent one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from itertools import chain
 from zlib import crc32
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
@@ -33,7 +33,11 @@ BREAK = b"."
 PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\v\f\r\t", b"abcdefghijklmnopqrstuvwxyz......... ")
 #: One in so many words begins a new chunk.
 CHUNK_WORDS = 32
+#: Phrases are told apart by so many bits of their hash before they are spelled out.
+KEY_BITS = 40
 SIEVE_BITS = 27
+#: Phrases that a task sorts at once, and about as many that meet in a bucket.
+HELD = 4_000_000
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -97,23 +101,27 @@ class _Words:
         for back in range(1, overlap + 1):
             self.owned[np.cumsum(sizes) - back] = False
         hashed = np.fromiter(map(xxhash.xxh3_64_intdigest, self.names), np.uint64, len(self.names))
-        hashed = _mixed(hashed, np.uint64(xxhash.xxh3_64_intdigest(lang)))[self.ids]
-        self.pairs = _mixed(hashed[:-1], hashed[1:])
-
-    def counted(self, longest: int, passes: Callable[[np.ndarray], np.ndarray]) -> Iterator[tuple[int, list[bytes], np.ndarray]]:
-        """Phrases of 1 to ``longest`` words whose pairs all pass, with their frequencies."""
-        linked = np.append(self.word[:-1] & self.word[1:], False)
-        linked[:-1] &= passes(self.pairs)
-        at, codes = np.flatnonzero(self.owned), self.ids[self.owned]
-        for size in range(1, longest + 1):
-            if size > 1:
-                on = linked[at + size - 2]
-                at = at[on]
-                codes = codes[on] * len(self.names) + self.ids[at + size - 1]
-            _, first, codes = np.unique(codes, return_index=True, return_inverse=True)
-            times = np.bincount(codes, self.times[at], len(first)).astype(np.int64)
-            spelled = [self.ids[at[first] + ahead].tolist() for ahead in range(size)]
-            yield size, [b" ".join(map(self.names.__getitem__, ids)) for ids in zip(*spelled)], times
+        self.hashed = _mixed(hashed, np.uint64(xxhash.xxh3_64_intdigest(lang)))[self.ids]
+
+    def phrases(self, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each number of words from 1 to ``longest``: places where phrases begin, and their hashes."""
+        at = np.flatnonzero(self.owned)
+        hashed = self.hashed[at]
+        yield 1, at, hashed
+        for size in range(2, longest + 1):
+            on = self.word[at + size - 1]
+            at = at[on]
+            hashed = _mixed(hashed[on], self.hashed[at + size - 1])
+            yield size, at, hashed
+
+    def spelled(self, at: np.ndarray, size: int) -> tuple[list[bytes], np.ndarray]:
+        """The distinct phrases of ``size`` words that begin at ``at``, with their frequencies."""
+        codes = np.zeros(len(at), np.int64)
+        for ahead in range(size):
+            _, first, codes = np.unique(codes * len(self.names) + self.ids[at + ahead], return_index=True, return_inverse=True)
+        times = np.bincount(codes, self.times[at], len(first)).astype(np.int64)
+        parts = [self.ids[at[first] + ahead].tolist() for ahead in range(size)]
+        return [b" ".join(map(self.names.__getitem__, ids)) for ids in zip(*parts)], times
 
 
 def _by_language(batches: Iterator[pa.RecordBatch], overlap: int) -> Iterator[tuple[str, _Words]]:
@@ -126,15 +134,58 @@ def _by_language(batches: Iterator[pa.RecordBatch], overlap: int) -> Iterator[tu
             yield lang, _Words(lang, found[rows].tolist(), times[rows], overlap)
 
 
-def _sieve(pairs: DataFrame) -> np.ndarray:
-    """Bits at the places that the hashes in ``pair`` lead to; 16 MB whatever their number."""
-    place = F.shiftrightunsigned("pair", 64 - SIEVE_BITS)
-    cells = pairs.groupBy(F.shiftright(place, 6).alias("cell")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(pair, {64 - SIEVE_BITS}) & 63 as int))")).alias("bits")
-    )
-    table, bits = cells.toArrow(), np.zeros(1 << (SIEVE_BITS - 6), np.uint64)
-    bits[table["cell"].to_numpy()] = table["bits"].to_numpy().view(np.uint64)
-    return bits
+def _summed(keys: np.ndarray, times: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys of at most 40 bits in order, with their total frequency; beyond ``most`` it doesn't matter."""
+    low = np.uint64(24)
+    packed = np.sort((keys << low) | np.minimum(times, most).astype(np.uint64))
+    keys = packed >> low
+    starts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+    return keys[starts], np.minimum(np.add.reduceat(packed & np.uint64((1 << 24) - 1), starts), most)
+
+
+def _sieve(dictionary: DataFrame, longest: int, least: int) -> np.ndarray:
+    """One bit for each value of a hash's first bits, set where phrases may occur ``least`` times; 16 MB in all.
+
+    Phrases meet in buckets by their hash, as many as the dictionary's size asks for.
+    """
+    words = dictionary.count() * CHUNK_WORDS * longest
+    bucket_bits = min(max((words // HELD).bit_length(), KEY_BITS - 32), SIEVE_BITS - 3)
+    rest_bits = np.uint64(KEY_BITS - bucket_bits)
+    kind = np.min_scalar_type(least)
+
+    def dealt(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        keys, times = _summed(*map(np.concatenate, zip(*held)), least)
+        bucket = (keys >> rest_bits).astype(np.int64)
+        starts = np.flatnonzero(np.diff(bucket, prepend=-1))
+        rest = (keys & ((np.uint64(1) << rest_bits) - np.uint64(1))).astype(np.uint32)
+        cut = lambda column: pa.array([part.tobytes() for part in np.split(column, starts[1:])], pa.binary())
+        return pa.RecordBatch.from_arrays([pa.array(bucket[starts]), cut(rest), cut(times.astype(kind))], ["bucket", "keys", "times"])
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for _, words in _by_language(batches, longest - 1):
+            for _, at, found in words.phrases(longest):
+                held.append((found >> np.uint64(64 - KEY_BITS), words.times[at]))
+                size += len(at)
+            if size > HELD:
+                yield dealt(held)
+                held, size = [], 0
+        if size:
+            yield dealt(held)
+
+    def frequent(rows: pd.DataFrame) -> pd.DataFrame:
+        keys = np.frombuffer(b"".join(rows["keys"]), np.uint32).astype(np.uint64)
+        keys, times = _summed(keys, np.frombuffer(b"".join(rows["times"]), kind), least)
+        bits = np.zeros(1 << (SIEVE_BITS - bucket_bits), bool)
+        bits[keys[times >= least] >> np.uint64(KEY_BITS - SIEVE_BITS)] = True
+        return pd.DataFrame({"bucket": rows["bucket"].iloc[:1], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
+
+    counted = dictionary.mapInArrow(hashed, "bucket long, keys binary, times binary")
+    marked = counted.groupBy("bucket").applyInPandas(frequent, "bucket long, bits binary").toPandas()
+    sieve = np.zeros((1 << bucket_bits, 1 << (SIEVE_BITS - bucket_bits - 3)), np.uint8)
+    for bucket, bits in zip(marked["bucket"], marked["bits"]):
+        sieve[bucket] = np.frombuffer(bits, np.uint8)
+    return sieve.ravel()
 
 
 def phrase_counts(docs: DataFrame, longest: int, least: int) -> DataFrame:
@@ -144,25 +195,19 @@ def phrase_counts(docs: DataFrame, longest: int, least: int) -> DataFrame:
     """
     overlap = longest - 1
     dictionary = _dictionary(docs, overlap)
+    sieve = docs.sparkSession.sparkContext.broadcast(_sieve(dictionary, longest, least))
 
-    def paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, words in _by_language(batches, overlap):
-            at = np.flatnonzero(words.owned[:-1] & words.word[1:])
-            yield pa.RecordBatch.from_arrays([pa.array(words.pairs[at].view(np.int64)), pa.array(words.times[at])], ["pair", "times"])
-
-    pairs = dictionary.mapInArrow(paired, "pair long, times long").groupBy("pair").agg(F.sum("times").alias("times"))
-    sieve = docs.sparkSession.sparkContext.broadcast(_sieve(pairs.where(F.col("times") >= least)))
-
-    def passes(hashes: np.ndarray) -> np.ndarray:
-        place = hashes >> np.uint64(64 - SIEVE_BITS)
-        return (sieve.value[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1
+    def passing(hashed: np.ndarray) -> np.ndarray:
+        place = hashed >> np.uint64(64 - SIEVE_BITS)
+        return (sieve.value[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
     def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, words in _by_language(batches, overlap):
-            all_words = (0, [b""], np.array([words.times[words.owned].sum()]))
-            for size, found, times in chain([all_words], words.counted(longest, passes)):
-                columns = [pa.array([lang] * len(found), pa.string()), pa.array(np.full(len(found), size, np.int32))]
-                columns += [pa.array(found, pa.binary()).cast(pa.string()), pa.array(times, pa.int64())]
+            found = [(0, [b""], [words.times[words.owned].sum()])]
+            found += [(size, *words.spelled(at[passing(hashed)], size)) for size, at, hashed in words.phrases(longest)]
+            for size, phrases, times in found:
+                columns = [pa.array([lang] * len(phrases), pa.string()), pa.array(np.full(len(phrases), size, np.int32))]
+                columns += [pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(times, pa.int64())]
                 yield pa.RecordBatch.from_arrays(columns, ["lang", "size", "phrase", "times"])
 
     counted = dictionary.mapInArrow(spelled, "lang string, size int, phrase string, times long")
@@ -195,8 +240,8 @@ def collocations(
     NULL and blank texts hold no words; a NULL language counts as ``und``. Repeated rows count each
     time. An empty table gives an empty result.
     """
-    if longest < 2:
-        raise ValueError("a phrase has two words at least")
+    if longest < 2 or not 1 <= least < 1 << 24:
+        raise ValueError("a phrase has two words at least, and its least frequency is between 1 and 2**24")
     lang = F.coalesce(F.col(lang_col), F.lit("und"))
     counts = phrase_counts(docs.select(lang.alias("lang"), F.col(text_col).alias("text")), longest, least)
     phrases = counts.where("size > 1").select("lang", "size", "phrase", F.col("times").alias("a"), F.split("phrase", " ").alias("words"))
