@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from covermark.plans import (
     accrual,
     audits,
+    claim_cover,
     claim_payments,
     endorsements,
     events,
@@ -196,6 +197,10 @@ def tag_version_events(spark: SparkSession, root: str) -> DataFrame:
     return events.tag_version_events(_t(spark, root).policy_versions, policy_events(spark, root))
 
 
+def attach_event_dates(spark: SparkSession, root: str) -> DataFrame:
+    return events.attach_event_dates(_t(spark, root).policy_versions, policy_events(spark, root))
+
+
 def untouched_policies(spark: SparkSession, root: str) -> DataFrame:
     return events.untouched_policies(_t(spark, root).premium_activities)
 
@@ -571,6 +576,22 @@ def reconcile_claim_payments(spark: SparkSession, root: str) -> DataFrame:
     return claim_payments.reconcile_claim_payments(t.reserve_changes, t.claim_items, t.payment_transactions)
 
 
+def payments_over_reserve(spark: SparkSession, root: str) -> DataFrame:
+    """Claim payments larger than the reserve held when they were made."""
+    return claim_payments.payments_over_reserve(_t(spark, root).reserve_changes)
+
+
+def claim_cover_check(spark: SparkSession, root: str) -> DataFrame:
+    """The policy version in force at each claim's time of loss, and the claim's cost."""
+    t = _t(spark, root)
+    return claim_cover.claim_cover_check(t.claims, t.policies, t.policy_versions, loss_ledger(spark, root))
+
+
+def premium_breakdown_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Paths and types of the values in the premium breakdowns."""
+    return endorsements.premium_breakdown_fields(_t(spark, root).policy_version_premiums)
+
+
 def late_premium_adjustments(spark: SparkSession, root: str) -> DataFrame:
     """Premium that became known after the close of its month."""
     t = _t(spark, root)

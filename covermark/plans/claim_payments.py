@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from covermark.functions.money import MONEY
 from covermark.operators.grouping import latest_per_key
 from covermark.operators.joins import hot_keys, lookup_join, split_hot_join
+from covermark.operators.running import running_before
 from covermark.plans.losses import real_claims
 
 # Reserve movements that stand for money sent to a payee, or sent and returned.
@@ -82,3 +83,35 @@ def reconcile_claim_payments(changes: DataFrame, items: DataFrame, payments: Dat
         (total_booked - total_transferred).cast(MONEY).alias("difference"),
         reason.alias("reason"),
     )
+
+
+# Movements that set a reserve, as opposed to using it.
+SETTING_TYPES = ("initial_reserve", "reserve_adjustment")
+
+
+def payments_over_reserve(changes: DataFrame) -> DataFrame:
+    """Payments larger than the reserve held when they were made, and when that reserve was last set.
+
+    A claim holds one reserve for each feature; its changes follow each other by date, then id. The
+    amount held is the sum of all earlier changes. ``excess`` is what the reserve didn't cover.
+    """
+    once = changes.select("id", "claim_id", "feature_id", "type", "amount", "change_date").dropDuplicates(["id"])
+    told = running_before(
+        once,
+        ["claim_id", "feature_id"],
+        ["change_date", "id"],
+        totals={"held_reserve": F.col("amount").cast(MONEY)},
+        latest={"reserve_set_at": F.when(F.col("type").isin(*SETTING_TYPES), F.col("change_date"))},
+    )
+    payment = -F.col("amount").cast(MONEY)
+    beyond = (F.col("type") == "paid") & (payment > 0) & (payment > F.col("held_reserve"))
+    return told.where(beyond).select(
+        F.col("id").alias("transaction_id"),
+        F.col("claim_id").alias("claim_public_id"),
+        "feature_id",
+        F.col("change_date").alias("paid_at"),
+        payment.cast(MONEY).alias("payment"),
+        F.col("held_reserve").cast(MONEY).alias("held_reserve"),
+        (payment - F.greatest("held_reserve", F.lit(0))).cast(MONEY).alias("excess"),
+        "reserve_set_at",
+    )

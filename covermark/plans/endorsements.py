@@ -19,6 +19,7 @@ from covermark.functions.dates import as_timestamp, local_time, midnights_crosse
 from covermark.functions.money import MONEY
 from covermark.operators.grouping import latest_per_key
 from covermark.operators.joins import checked_broadcast
+from covermark.sources.store import saved
 
 # A time-zone table is keyed by state code, so it stays within a few hundred rows.
 ZONE_TABLE_MAX_ROWS = 10_000
@@ -48,6 +49,39 @@ def endorsement_lines(premiums: DataFrame) -> DataFrame:
     )
 
 
+# How a value's type is called, by what its schema starts with.
+JSON_TYPES = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
+
+
+def premium_breakdown_fields(premiums: DataFrame) -> DataFrame:
+    """Which paths and types of values occur in the premium breakdowns, each with the number of versions that have it.
+
+    A path starts with ``$`` for the document and goes on with ``.name`` for a member and ``[]`` for
+    an element. Text that isn't JSON is of type ``invalid``. Each document is parsed once, as a VARIANT,
+    and opened level by level; there are as many passes as documents are deep.
+    """
+    text = F.col("premium_breakdown")
+    documents = premiums.where(text.isNotNull()).select("policy_version_id", text).distinct()
+    level = saved(documents.select("policy_version_id", F.lit("$").alias("path"), F.try_parse_json(text).alias("value")))
+    schema = F.schema_of_variant("value")
+    kind = F.lit("number")
+    for start, name in JSON_TYPES.items():
+        kind = F.when(schema.startswith(start), name).otherwise(kind)
+    kind = F.when(F.col("value").isNull(), "invalid").otherwise(kind)
+    found = None
+    while True:
+        typed = level.withColumn("type", kind)
+        here = typed.select("policy_version_id", "path", "type").distinct()
+        found = here if found is None else found.unionByName(here)
+        opened = typed.where(F.col("type").isin("object", "array")).lateralJoin(
+            premiums.sparkSession.tvf.variant_explode(F.col("value").outer()).toDF("pos", "key", "inner")
+        )
+        step = F.when(F.col("type") == "object", F.concat(F.lit("."), F.col("key"))).otherwise("[]")
+        level = saved(opened.select("policy_version_id", F.concat("path", step).alias("path"), F.col("inner").alias("value")))
+        if level.isEmpty():
+            return found.groupBy("path", "type").agg(F.countDistinct("policy_version_id").alias("versions"))
+
+
 def latest_calculation(lines: DataFrame) -> DataFrame:
     """The current line per (version, type): highest calc_index, NULL counting highest.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from covermark.functions.dates import local_time
 from covermark.operators.grouping import number_rows
-from covermark.operators.joins import hot_keys, null_safe_join, split_hot_join
+from covermark.operators.joins import hot_keys, lookup_join, null_safe_join, split_hot_join
 from covermark.plans.endorsements import with_zones
 
 # Activity name -> policy event. Other activities are not policy events.
@@ -114,6 +114,37 @@ def tag_version_events(versions: DataFrame, events: DataFrame) -> DataFrame:
     return tagged.select("policy_version_id", "policy_id", "event_type", "event_date")
 
 
+#: Dates of a policy that a task pairs at once.
+PIECE = 64
+
+
+def attach_event_dates(versions: DataFrame, events: DataFrame) -> DataFrame:
+    """Each policy version with every pair of a cancel date and an update date of its policy.
+
+    Where a policy has only dates of one kind, the other column is NULL; a version whose policy has
+    neither keeps one row. A policy's dates are lists no longer than the calendar, and they join its versions once.
+    The lists of update dates are cut into pieces that are dealt out to all tasks before pairs
+    are made, so a policy with many versions and events doesn't make all its pairs in one task.
+    """
+    def dates(kind: str) -> Column:
+        return F.array_sort(F.collect_set(F.when(F.col("event_type") == kind, F.col("event_date"))))
+
+    pieces = F.transform(
+        F.sequence(F.lit(0), F.greatest(F.ceil(F.size("updates") / PIECE).cast("int") - 1, F.lit(0))),
+        lambda i: F.slice("updates", i * PIECE + 1, PIECE),
+    )
+    known = events.groupBy("policy_id").agg(dates("cancel").alias("cancels"), dates("update").alias("updates"))
+    known = known.select("policy_id", "cancels", pieces.alias("pieces"))
+    own = versions.select(F.col("id").alias("policy_version_id"), "policy_id")
+    joined = lookup_join(own, known, "policy_id", hot_keys(versions.select("policy_id"), "policy_id"))
+    cut = joined.select("policy_version_id", "policy_id", "cancels", F.posexplode_outer("pieces").alias("piece", "updates"))
+    # A fixed number of tasks: by their size, the few rows would be put together again.
+    tasks = int(versions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = cut.repartition(tasks, "policy_version_id", "piece")
+    paired = dealt.select("policy_version_id", "policy_id", "updates", F.explode_outer("cancels").alias("cancel_date"))
+    return paired.select("policy_version_id", "policy_id", "cancel_date", F.explode_outer("updates").alias("update_date"))
+
+
 def untouched_policies(activities: DataFrame) -> DataFrame:
     """Policies with a new-business activity and none of the change activities."""
     flags = activities.groupBy("policy_id").agg(

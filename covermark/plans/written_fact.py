@@ -599,12 +599,10 @@ def active_days_amount(latest: DataFrame, versions: DataFrame, policies: DataFra
 def inclusive_last_day(active: DataFrame) -> DataFrame:
     """One extra day, and its premium at annual/365, on each policy's last version.
 
-    The last version has the latest start, ties to the higher version id,
-    among the policy's rows; every endorsement type on it counts the day.
+    The last version has the highest id among the policy's rows; every endorsement type on it counts
+    the day.
     """
-    last = active.groupBy("policy_id").agg(
-        F.max(F.struct("start_date", "policy_version_id")).getField("policy_version_id").alias("policy_version_id")
-    ).withColumn("is_last", F.lit(True))
+    last = active.groupBy("policy_id").agg(F.max("policy_version_id").alias("policy_version_id")).withColumn("is_last", F.lit(True))
     rows = active.join(last, ["policy_id", "policy_version_id"], "left")
     is_last = F.coalesce(F.col("is_last"), F.lit(False))
     days_inclusive = F.when(is_last, F.col("days") + 1).otherwise(F.col("days"))

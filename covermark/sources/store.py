@@ -50,6 +50,12 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{work_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def saved(df: DataFrame) -> DataFrame:
+    """``df`` written to the work dir, so that it is computed once and a lost executor re-reads it."""
+    work_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def cast_to_schema(df: DataFrame, schema: Mapping[str, DataType] | StructType) -> DataFrame:
     """Select and cast ``df`` to ``schema`` by column name, as an insert by column list."""
     items = (
@@ -89,15 +95,30 @@ def append_rows(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
 def backup_table(spark: SparkSession, df: DataFrame, dest: str) -> tuple[int, int]:
     """Copy ``df`` to ``dest`` and return (source rows, backup rows).
 
-    Raises when the counts differ, so a caller never proceeds on an
-    incomplete copy.
+    Raises when the copy's rows are not those of ``df``, so a caller never proceeds on a bad copy.
     """
     df.write.mode("errorifexists").parquet(dest)
-    source_rows = df.count()
-    backup_rows = spark.read.parquet(dest).count()
-    if source_rows != backup_rows:
-        raise RuntimeError(f"backup at {dest} has {backup_rows} rows, source has {source_rows}")
-    return source_rows, backup_rows
+    return checked_copy(df, spark.read.parquet(dest), f"backup at {dest}")
+
+
+def row_fingerprint(df: DataFrame) -> tuple[int, int]:
+    """Number of rows, and a sum over hashes of all rows: equal for tables with the same rows in any order.
+
+    Repeated rows count each time. One pass without a shuffle of rows.
+    """
+    row = F.xxhash64(*[F.struct(F.col(f"`{c}`").isNull(), F.col(f"`{c}`")) for c in sorted(df.columns)])
+    count, total = df.agg(F.count(F.lit(1)), F.sum(row.cast("decimal(20,0)"))).first()
+    return count, int(total or 0)
+
+
+def checked_copy(source: DataFrame, copy: DataFrame, name: str = "copy") -> tuple[int, int]:
+    """Row counts of ``source`` and ``copy``; raises when the two don't hold the same rows."""
+    (source_rows, source_sum), (copy_rows, copy_sum) = row_fingerprint(source), row_fingerprint(copy.select(source.columns))
+    if source_rows != copy_rows:
+        raise RuntimeError(f"{name} has {copy_rows} rows, source has {source_rows}")
+    if source_sum != copy_sum:
+        raise RuntimeError(f"{name} has as many rows as its source, but not the same ones")
+    return source_rows, copy_rows
 
 
 class VersionedTable:
