@@ -196,6 +196,19 @@ def test_edited_lines_of_short_words_or_without_blanks_go(spark):
     assert got == {i: i % 2 if i < 8 else 0 for i in range(10)}
 
 
+def test_removed_lines_match_brute_force_over_odd_rows(spark):
+    """Made-up rows: NULL, empty, repeated and very long lines, clashing column names, and an empty table."""
+    rng = random.Random(9)
+    word = lambda: "".join(rng.choices("abcdefghijklmnop", k=rng.randint(4, 8)))
+    lines_of = [" ".join(word() for _ in range(n)) for n in (1, 3, 6, 20, 3_000)]
+    rows = [(0, None), (1, ""), (2, "\n\n"), (3, "\n".join(lines_of)), (3, "\n".join(lines_of)), (4, "\n".join(reversed(lines_of)).upper()), (5, lines_of[3] + " more!")]
+    table = spark.createDataFrame([(*row, 1, "k", 2) for row in rows], "doc_id long, text string, at int, key string, digest int")
+    got = [(r.doc_id, r.text, r.removed_lines) for r in lines.drop_repeated_lines(table).collect()]
+    expected = [(0, None, 0), (1, "", 0), (2, "\n\n", 0), *[(3, rows[3][1], 0)] * 2, (4, "", 5), (5, "", 1)]
+    assert sorted(got, key=str) == sorted(expected, key=str)
+    assert lines.drop_repeated_lines(table.limit(0)).count() == 0
+
+
 def test_closeness_matches_plain_edit_distance(spark):
     def distance(a, b):
         row = list(range(len(b) + 1))
