@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from covermark.operators.grouping import duplicate_keys
 from covermark.plans import (
     accrual,
     audits,
@@ -206,33 +207,27 @@ def untouched_policies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def staging_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
-    from covermark.operators.grouping import duplicate_keys
-
     return duplicate_keys(
         event_tagged_written_fact(spark, root), ["policy_version_id", "endorsement_type"]
     )
 
 
 def policy_timeline(spark: SparkSession, root: str) -> DataFrame:
-    suspects = staging_duplicate_keys(spark, root).join(
-        event_tagged_written_fact(spark, root).select("policy_version_id", "policy_id").distinct(),
-        "policy_version_id",
-    ).select("policy_id")
+    # A version has one policy, so the policy can be part of the key.
+    repeated = duplicate_keys(event_tagged_written_fact(spark, root), ["policy_id", "policy_version_id", "endorsement_type"])
+    suspects = repeated.select("policy_id")
     return events.policy_timeline(_t(spark, root).premium_activities, suspects)
 
 
-def compare_written_totals(
-    spark: SparkSession, root: str, endorsement_type: str = "earthquake", as_of: str = AS_OF
-) -> DataFrame:
-    from covermark.plans.written_fact import compare_written_totals as compare
-
-    cohort = untouched_policies(spark, root)
-    return compare(
-        staging_written_fact(spark, root, as_of),
-        monthly_premium_accrual(spark, root, as_of),
-        cohort,
-        endorsement_type,
+def compare_written_totals(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """The written fact beside the old report, which knew earthquake premium only; its repeated rows count once."""
+    old = _t(spark, root).old_endorsement_report.distinct().select(
+        "policy_id",
+        F.lit("earthquake").alias("endorsement_type"),
+        F.col("endorsement_written_premium").cast("double").alias("monthly_written"),
     )
+    cohort = untouched_policies(spark, root)
+    return wf.compare_written_totals(staging_written_fact(spark, root, as_of), old, cohort, "earthquake")
 
 
 # Premium reports and audits

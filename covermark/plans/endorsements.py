@@ -62,7 +62,10 @@ def premium_breakdown_fields(premiums: DataFrame) -> DataFrame:
     """
     text = F.col("premium_breakdown")
     documents = premiums.where(text.isNotNull()).select("policy_version_id", text).distinct()
-    level = saved(documents.select("policy_version_id", F.lit("$").alias("path"), F.try_parse_json(text).alias("value")))
+    # The parser ignores what follows a document; as an element of an array it has to be all there is.
+    parsed = documents.select("policy_version_id", F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).alias("read"))
+    only = F.when(F.expr("variant_get(read, '$[1]', 'variant') IS NULL"), F.expr("variant_get(read, '$[0]', 'variant')"))
+    level = saved(parsed.select("policy_version_id", F.lit("$").alias("path"), only.alias("value")))
     schema = F.schema_of_variant("value")
     kind = F.lit("number")
     for start, name in JSON_TYPES.items():

@@ -15,7 +15,8 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covermark.functions.dates import as_date, as_timestamp
@@ -28,7 +29,7 @@ from covermark.plans.losses import (
     read_ledger,
     write_ledger,
 )
-from covermark.sources.store import backup_table
+from covermark.sources.store import backup_table, saved
 
 NEW, NEGATION, UPDATE = "new", "negation", "update"
 
@@ -125,6 +126,42 @@ def reconcile_ledger(
     return missing
 
 
+#: Groups of claims whose totals are compared as a whole before any row is.
+BUCKETS = 4_096
+
+
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64("claim_public_id"), F.lit(BUCKETS)).cast("int")
+
+
+def _digest(rows: Column) -> Column:
+    """What a ledger row, or the totals of ``rows`` of them, add to their bucket's digest.
+
+    Every amount is multiplied by a weight of 40 bits that depends on its transaction and measure. Sums of
+    that agree where all transactions have the same totals, however these are split into rows, and where
+    they don't, hardly ever.
+    """
+    whole = "decimal(13,0)"
+    weights = [
+        F.shiftrightunsigned(F.xxhash64(F.lit(i // 9), *TRANSACTION_KEY), 2 * (i % 9)).bitwiseAND((1 << 40) - 1).cast(whole)
+        for i in range(len(MEASURES) + 1)
+    ]
+    amounts = [F.coalesce(F.col(m), F.lit(0)).cast("decimal(22,6)") * w for m, w in zip(MEASURES, weights)]
+    return sum((a.cast(MONEY) for a in amounts), (rows.cast("decimal(12,0)") * weights[-1]).cast(MONEY)).cast(MONEY)
+
+
+def _signed_rows() -> Column:
+    """1 for a ledger row, -1 for a negation, so that a repaired transaction counts like its sources."""
+    return F.when(F.col("record_type") == NEGATION, -1).otherwise(1)
+
+
+def ledger_digests(stored: DataFrame) -> DataFrame:
+    """Digests of a stored ledger per accounting month and bucket of claims; those of appended rows simply add up."""
+    return stored.groupBy(F.date_format("accounting_date", "yyyy-MM").alias("month"), _bucket().alias("bucket")).agg(
+        F.sum(_digest(_signed_rows())).cast(MONEY).alias("digest"), F.count(F.lit(1)).alias("rows")
+    )
+
+
 def reason_comment(reason: str):
     """The JSON comment ``{"reason": ...}`` stamped on correction rows."""
     return F.to_json(F.struct(F.lit(reason).alias("reason")))
@@ -185,16 +222,75 @@ class LedgerStore:
         return read_ledger(self.spark, self.path)
 
     def append(self, rows: DataFrame) -> None:
+        """Append ``rows``, which must not be computed from this ledger."""
         columns = [c for c in self.read().columns if c != PARTITION_COLUMN]
         write_ledger(rows.select(*columns), self.path, "append")
+        self._write_digests(rows)
 
     def create(self, rows: DataFrame) -> None:
         write_ledger(rows.drop(PARTITION_COLUMN), self.path, "errorifexists")
+        self._write_digests(self.read())
+
+    @property
+    def digest_path(self) -> str:
+        return f"{self.path}-digests"
+
+    def _write_digests(self, rows: DataFrame) -> None:
+        ledger_digests(rows).coalesce(1).write.mode("append").parquet(self.digest_path)
+
+    def digests(self) -> DataFrame:
+        """The ledger's stored digests; computed from its rows where a stopped run left them incomplete."""
+        try:
+            kept = self.spark.read.parquet(self.digest_path)
+        except AnalysisException:
+            return ledger_digests(self.read())
+        complete = kept.agg(F.sum("rows")).first()[0] == self.read().count()
+        return kept if complete else ledger_digests(self.read())
+
+    def reconcile(self, fresh: DataFrame, as_of: str | _dt.date, stored_through: str | _dt.date | None = None) -> DataFrame:
+        """What ``reconcile_ledger`` returns, without adding up the stored history again.
+
+        The sources' totals are digested per bucket of claims and compared with the ledger's stored
+        digests. Only the last month is read for that, up to the day that counts. Transactions
+        are compared one by one only in buckets that differ.
+        """
+        through = stored_through or as_of
+        stored = self.read()
+        counted = fresh.filter(accounting_window(fresh, before=as_of)).groupBy(*TRANSACTION_KEY).agg(
+            *[F.sum(m).cast(MONEY).alias(m) for m in MEASURES], F.count(F.lit(1)).alias("rows")
+        )
+        source = _materialize(self.spark, counted.withColumn("bucket", _bucket()), "ledger-totals")
+        month = F.date_format(as_date(through), "yyyy-MM")
+        last = ledger_digests(stored.filter((F.col(PARTITION_COLUMN) == month) & accounting_window(stored, through=through)))
+        ours = self.digests().filter(F.col("month") < month).unionByName(last).select("bucket", "digest")
+        theirs = source.select("bucket", (-_digest(F.col("rows"))).cast(MONEY).alias("digest"))
+        differing = ours.unionByName(theirs).groupBy("bucket").agg(F.sum("digest").alias("off")).filter("off <> 0")
+        # One row for each bucket at most.
+        differing = F.broadcast(saved(differing.select("bucket")))
+        suspects = stored.withColumn("bucket", _bucket()).join(differing, "bucket", "left_semi").drop("bucket")
+        found = source.join(differing, "bucket", "left_semi").select(*TRANSACTION_KEY, *MEASURES)
+        return found.subtract(transaction_totals(suspects, through))
 
     def backup(self, dest: str) -> tuple[int, int]:
         """Copy the ledger to ``dest`` and return (source rows, backup rows), which must be equal."""
         return backup_table(self.spark, self.read(), dest)
 
+    def negate(self, selected: DataFrame, now: str | _dt.datetime, reason: str) -> DataFrame:
+        """Append a negation of every row of the ``selected`` transactions; returns the rows appended."""
+        return self._append_fixed(negate_entries(self.read(), selected, now, reason), "ledger-negate")
+
+    def restate(
+        self, fresh: DataFrame, selected: DataFrame, now: str | _dt.datetime, reason: str, as_of: str | _dt.date
+    ) -> DataFrame:
+        """Append the ``selected`` transactions as the sources give them; returns the rows appended."""
+        return self._append_fixed(restate_entries(fresh, selected, now, reason, as_of), "ledger-restate")
+
+    def _append_fixed(self, rows: DataFrame, label: str) -> DataFrame:
+        fixed = _materialize(self.spark, rows, label)
+        if not fixed.isEmpty():
+            self.append(fixed)
+        return fixed
+
     def load(self, fresh: DataFrame, now: str | _dt.datetime) -> int:
         """Run the daily load; returns the number of rows appended. A rerun appends nothing."""
         rows = entries_to_load(self.read(), fresh, now)
@@ -240,19 +336,14 @@ def repair_ledger(
     source_rows, backup_rows = store.backup(backup_dest)
     selected = _materialize(
         store.spark,
-        reconcile_ledger(fresh, store.read(), as_of, stored_through=_date_of(now)),
+        store.reconcile(fresh, as_of, stored_through=_date_of(now)),
         "ledger-mismatch",
     )
     mismatched = selected.count()
     negated = restated = 0
     if mismatched:
-        negations = _materialize(store.spark, negate_entries(store.read(), selected, now, reason), "ledger-negate")
-        restatements = _materialize(
-            store.spark, restate_entries(fresh, selected, now, reason, as_of), "ledger-restate"
-        )
-        negated, restated = negations.count(), restatements.count()
-        store.append(negations)
-        store.append(restatements)
+        negated = store.negate(selected, now, reason).count()
+        restated = store.restate(fresh, selected, now, reason, as_of).count()
     after = transaction_totals(fresh, as_of, inclusive=False).subtract(
         transaction_totals(store.read(), _date_of(now), inclusive=True)
     )

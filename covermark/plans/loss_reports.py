@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Sequence
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -72,6 +73,7 @@ def country_loss_report(
     end: str | _dt.date,
     countries: Sequence[str],
     effective_dates: DataFrame | None = None,
+    payors: DataFrame | None = None,
 ) -> DataFrame:
     """Period loss report for ``countries``.
 
@@ -81,7 +83,7 @@ def country_loss_report(
     claim's newest row (by ``created_at``) and the transaction attributes of
     the transaction's newest row (by accounting date, creation time).
     ``effective_dates`` (claim_internal_id, policy_effective_date) adds the
-    policy effective date.
+    policy effective date, and ``payors`` (transaction_id, claim_payor) who paid the reserve entries.
     """
     period = in_period(ledger, start, end)
     hot = hot_keys(period.select("claim_public_id"), "claim_public_id")
@@ -105,6 +107,11 @@ def country_loss_report(
         )
     else:
         out = out.withColumn("policy_effective_date", F.lit(None).cast("timestamp_ntz"))
+    if payors is not None:
+        paid = payors.select(F.lit("reserve").alias("section"), "transaction_id", "claim_payor").dropDuplicates(["transaction_id"])
+        out = out.join(paid, ["section", "transaction_id"], "left")
+    else:
+        out = out.withColumn("claim_payor", F.lit(None).cast(StringType()))
     measures = [m for m in CONSOLIDATED_SCHEMA if m in MEASURES]
     return out.select(
         F.col("claim_public_id").alias("general_claim"),
@@ -112,7 +119,7 @@ def country_loss_report(
         F.col("country_claim_occurred").alias("country"),
         F.col("claim_status").alias("status"),
         F.col("txn_feature_type").alias("feature_type"),
-        F.lit(None).cast(StringType()).alias("claim_payor"),
+        "claim_payor",
         F.col("claim_time_of_loss").alias("time_of_loss"),
         F.col("claim_report_time").alias("report_time"),
         F.when(F.col("txn_transaction_type") == "final_payment", "open")
@@ -258,6 +265,32 @@ def consolidate_loss_reports(
     return align_union(parts, dict(CONSOLIDATED_SCHEMA))
 
 
+def all_lines_report(
+    car: DataFrame, home: DataFrame, pet: DataFrame, start: str | _dt.date, end: str | _dt.date
+) -> DataFrame:
+    """The period's reports of all lines in the consolidated shape.
+
+    ``car`` is a country report of that period. Of the home and pet reports the rows dated in the period
+    count; home rows abroad take the place of the European report.
+    """
+    home, pet = in_period(home, start, end), in_period(pet, start, end)
+    domestic = F.coalesce(clean_state(F.col("country")) == "US", F.lit(True))
+    return consolidate_loss_reports(car, home.where(domestic), home.where(~domestic), pet)
+
+
+def register_loss_report(ledger: DataFrame, name: str = "loss_report") -> None:
+    """Let SQL select the report of any period and countries from the stored ``ledger``.
+
+    ``SELECT * FROM loss_report(DATE'2024-01-01', DATE'2024-06-30', array('US'))`` or, with bound arguments,
+    ``spark.sql("SELECT * FROM loss_report(:start, :end, :countries)", args={...})``. The function lasts as
+    long as the session and reads only the months of the period.
+    """
+    view = f"{name}_ledger"
+    ledger.createOrReplaceTempView(view)
+    body = (Path(__file__).parent / "sql" / "loss_report_function.sql").read_text()
+    ledger.sparkSession.sql(body.format(name=name, ledger=view))
+
+
 SPARE_COLUMNS = 20
 
 

@@ -238,3 +238,26 @@ def test_reconcile_both_ways_reports_ledger_only_transactions(spark):
     assert lm.reconcile_ledger(fresh, stored, "2024-07-01").count() == 0
     both = lm.reconcile_ledger(fresh, stored, "2024-07-01", both_ways=True)
     assert [r.transaction_id for r in both.collect()] == [9]
+
+
+def test_digests_find_what_comparing_all_totals_finds(spark):
+    """Missing, doubled and split transactions, one without amounts, a repair in between and lost digests."""
+    created = dt.datetime(2024, 6, 2, 6)
+    rows = [_ledger_row(f"C{i % 40}", "reserve", i, dt.date(2024, 1 + i % 6, 3), i % 7, created) for i in range(200)]
+    stored = [row for i, row in enumerate(rows) if i % 31] + rows[40:43]
+    fresh = _frame(spark, rows).drop("created_at", "record_type", "comments")
+    store = lm.LedgerStore(spark, scratch_path(spark, "digest-ledger"))
+    store.create(_frame(spark, stored[:120]))
+    store.append(_frame(spark, stored[120:]))
+
+    def check(as_of, through=None):
+        expected = lm.reconcile_ledger(fresh, store.read(), as_of, stored_through=through)
+        found = store.reconcile(fresh, as_of, through)
+        assert found.exceptAll(expected).count() == expected.exceptAll(found).count() == 0
+        return expected.count()
+
+    assert check("2024-07-01") > 5 and check("2024-04-03") > 0 and check("2024-04-02") > 0
+    lm.repair_ledger(store, fresh, "2025-01-01 06:00:00", "mismatch", "2024-07-01", scratch_path(spark, "copy"))
+    assert check("2024-07-01", "2025-01-01") == 0
+    losses.write_ledger(store.read().limit(3).drop("accounting_month"), store.path)
+    assert check("2024-07-01", "2025-01-01") > 0
