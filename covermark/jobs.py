@@ -582,11 +582,29 @@ def claim_cover_check(spark: SparkSession, root: str) -> DataFrame:
     return claim_cover.claim_cover_check(t.claims, t.policies, t.policy_versions, loss_ledger(spark, root))
 
 
+def claim_frequency_severity(spark: SparkSession, root: str, first: str = "2021-01-01", last: str = "2024-12-31") -> DataFrame:
+    """Claims per policy year and cost per claim, by state and accident quarter."""
+    t = _t(spark, root)
+    return claim_cover.claim_frequency_severity(t.policies, t.claims, loss_ledger(spark, root), first, last)
+
+
 def premium_breakdown_fields(spark: SparkSession, root: str) -> DataFrame:
     """Paths and types of the values in the premium breakdowns."""
     return endorsements.premium_breakdown_fields(_t(spark, root).policy_version_premiums)
 
 
+def earned_premium_check(spark: SparkSession, root: str, year: int = 2024) -> DataFrame:
+    """Policies whose earned premium postings of a year don't match their cover."""
+    t = _t(spark, root)
+    return premium_reports.earned_premium_check(t.policies, t.daily_earned_premium, year)
+
+
+def endorsements_in_force(spark: SparkSession, root: str, first: str = "2021-01-01", last: str = "2024-12-01") -> DataFrame:
+    """Endorsement cover in force at each month end, per state and type."""
+    t = _t(spark, root)
+    return endorsements.endorsements_in_force(t.policy_versions, t.policies, latest_calculation(spark, root), first, last)
+
+
 def late_premium_adjustments(spark: SparkSession, root: str) -> DataFrame:
     """Premium that became known after the close of its month."""
     t = _t(spark, root)

@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from covermark.functions.breakdown import line_calc_index, line_value, parse_endorsements
-from covermark.functions.dates import as_timestamp, local_time, midnights_crossed
+from covermark.functions.dates import as_date, as_timestamp, local_time, midnights_crossed
 from covermark.functions.money import MONEY
 from covermark.operators.grouping import latest_per_key
-from covermark.operators.joins import checked_broadcast
+from covermark.operators.joins import checked_broadcast, hot_keys, null_safe_join, split_hot_join
 from covermark.sources.store import saved
 
 # A time-zone table is keyed by state code, so it stays within a few hundred rows.
@@ -253,3 +253,39 @@ def close_open_versions(
         F.coalesce(F.col("end_date"), as_timestamp(FAR_FUTURE)).alias("end_far_future"),
         F.last_day(F.to_date(end_as_of)).cast("timestamp_ntz").alias("end_month_end"),
     )
+
+
+def endorsements_in_force(
+    versions: DataFrame, policies: DataFrame, latest: DataFrame, first: str | _dt.date, last: str | _dt.date
+) -> DataFrame:
+    """Endorsement cover in force at the end of each month from ``first`` to ``last``, per state and type.
+
+    A month ends at the midnight after its last day. Of a policy's versions in force then, the one with the
+    highest id counts; a version without an end runs until renewal, and without that forever. Test and
+    pending policies and unknown ones don't count. ``policies_in_force`` has all policies of the month and
+    state, also those without endorsements. States and types are compared without case and outer blanks.
+    """
+    counted = policies.where((F.coalesce("test", F.lit(0)) != 1) & (F.coalesce("status", F.lit("")) != "pending"))
+    renewals = counted.select(F.col("id").alias("policy_id"), "renewal_date")
+    v = versions.select(F.col("id").alias("version"), "policy_id", "state", "start_date", "end_date")
+    v = split_hot_join(v, renewals, "policy_id", hot_keys(versions.select("policy_id"), "policy_id"))
+    next_month = lambda moment: F.add_months(F.trunc(moment, "month"), 1)
+    # The first midnight that begins a month and isn't before the start, and the last one before the end.
+    start = F.date_trunc("month", F.col("start_date")).cast("timestamp_ntz")
+    begun = F.when(start == F.col("start_date"), F.to_date(start)).otherwise(next_month(F.to_date("start_date")))
+    end = F.coalesce("end_date", "renewal_date", F.lit(FAR_FUTURE).cast("timestamp_ntz"))
+    until = F.trunc(F.to_date(end - F.expr("INTERVAL 1 MICROSECOND")), "month")
+    low, high = F.greatest(begun, next_month(as_date(first))), F.least(until, next_month(as_date(last)))
+    clipped = v.withColumns({"low": low, "high": high}).where("low <= high")
+    monthly = clipped.withColumn("ends", F.explode(F.sequence("low", "high", F.expr("INTERVAL 1 MONTH"))))
+    current = monthly.groupBy("policy_id", F.add_months("ends", -1).alias("month")).agg(F.max(F.struct("version", "state")).alias("of"))
+    current = current.select("month", F.upper(F.trim("of.state")).alias("state"), "policy_id", F.col("of.version").alias("policy_version_id"))
+    in_force = current.groupBy("month", "state").agg(F.count(F.lit(1)).alias("policies_in_force"))
+    kinds = latest.groupBy("policy_version_id", F.lower(F.trim("endorsement_type")).alias("endorsement_type")).agg(
+        F.sum("annual_premium").alias("annual_premium")
+    )
+    covered = current.join(kinds, "policy_version_id").groupBy("month", "state", "endorsement_type").agg(
+        F.count(F.lit(1)).alias("policies"), F.sum("annual_premium").cast(MONEY).alias("annual_premium")
+    )
+    joined = null_safe_join(covered, in_force, ["month", "state"])
+    return joined.withColumn("take_up", F.col("policies") / F.col("policies_in_force"))
