@@ -32,28 +32,37 @@ LEAST_REVISITED = 100
 READ = "page_id long, url string, payload binary, payload_bytes long, payload_digest string, record_type string, refers_to long"
 
 
-def build_dictionary(pages: DataFrame, html_col: str = "html", samples: int = 1_000, size: int = 64 << 10) -> bytes:
-    """A dictionary from the beginnings of about ``samples`` pages; empty if they are too few."""
+def build_dictionary(
+    pages: DataFrame, id_col: str = "page_id", html_col: str = "html", samples: int = 1_000, piece: int = 8_000, size: int = 64 << 10
+) -> bytes:
+    """A dictionary from a piece of each of about ``samples`` pages; empty if no page has content.
+
+    Pages are drawn by their ids, so one that recurs often is no likelier than others, and a piece may lie
+    anywhere in its page. Where there is too little to learn from, the pieces themselves are the dictionary.
+    """
     rows = pages.count()
     if not rows:
         return b""
-    drawn = pages.where(F.pmod(F.xxhash64(html_col), F.lit(rows)) < samples).select(F.substring(html_col, 1, 8_000).alias("html"))
-    texts = [r["html"].encode() for r in drawn.limit(2 * samples).collect() if r["html"]]
+    html, drawn = F.col(html_col), F.xxhash64(F.lit("page"), F.col(id_col))
+    start = F.pmod(F.xxhash64(F.lit("piece"), F.col(id_col)), F.greatest(F.length(html) - piece, F.lit(0)) + 1) + 1
+    pieces = pages.where((F.length(html) > 0) & (F.pmod(drawn, F.lit(rows)) < samples))
+    texts = [r["html"].encode() for r in pieces.select(html.substr(start.cast("int"), F.lit(piece)).alias("html")).limit(2 * samples).collect()]
     try:
-        return zstandard.train_dictionary(size, texts).as_bytes() if len(texts) >= 50 else b""
-    except zstandard.ZstdError:
-        return b""
+        return zstandard.train_dictionary(size, texts).as_bytes()
+    except (zstandard.ZstdError, ValueError):
+        return b"".join(texts)[:size]
 
 
-def record(page_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
+def record(page_id: str | None, url: str | None, payload: bytes, digest: str, refers_to: str | None, date: str) -> bytes:
     """One WARC record. A revisit keeps the HTTP header, which states the content's length."""
+    name = f"urn:page:{page_id}" if page_id is not None else uuid.uuid4().urn
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if refers_to is not None else http + payload
-    target = re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", url or f"urn:page:{page_id}")
+    target = re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", url or name)
     lines = [
         "WARC/1.1",
         f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-        f"WARC-Record-ID: <urn:page:{page_id}>",
+        f"WARC-Record-ID: <{name}>",
         f"WARC-Date: {date}",
         f"WARC-Target-URI: {target}",
         f"WARC-Payload-Digest: sha256:{digest}",
@@ -128,23 +137,29 @@ def write_archives(
     NULL content is empty. Of pages with equal content of ``LEAST_REVISITED`` bytes or more the one
     with the smallest id holds it and the others revisit it; repeated rows of that page hold it
     again. A task writes files of about ``file_bytes``. Only the returned files count: a task that
-    was lost may leave others behind. ``date`` is the time of the crawl. Pages without an id are
-    left out, since nothing could refer to them.
+    was lost may leave others behind. ``date`` is the time of the crawl. Pages without an id always hold
+    their content, since nothing could refer to them; their records have random names.
+
+    Which pages revisit others is found from ids and digests alone. The pages themselves are shuffled once,
+    by id, so copies of one page don't meet.
     """
-    dictionary = pages.sparkSession.sparkContext.broadcast(build_dictionary(pages, html_col))
+    dictionary = pages.sparkSession.sparkContext.broadcast(build_dictionary(pages, id_col, html_col))
     html = F.coalesce(F.col(html_col), F.lit(""))
-    rows = pages.where(F.col(id_col).isNotNull()).select(
+    rows = pages.select(
         F.col(id_col).cast("long").alias("page_id"), F.col(url_col).alias("url"), html.alias("html"), F.sha2(html, 256).alias("digest")
     )
+    long = saved(rows.where(F.octet_length("html") >= LEAST_REVISITED).select("page_id", F.unhex("digest").alias("digest")))
     repeated = (
-        rows.where(F.octet_length("html") >= LEAST_REVISITED)
-        .groupBy(F.col("digest").alias("of"))
+        long.groupBy(F.col("digest").alias("of"))
         .agg(F.min("page_id").alias("first"), F.max("page_id").alias("last"))
         .where("first < last")
         .select("of", "first")
     )
-    first = F.when(F.col("first") != F.col("page_id"), F.col("first"))
-    records = rows.join(repeated, F.col("digest") == F.col("of"), "left").select("page_id", "url", "html", "digest", first.alias("refers_to"))
+    revisits = long.join(repeated, (F.col("digest") == F.col("of")) & (F.col("page_id") != F.col("first")))
+    revisits = revisits.select("page_id", F.lower(F.hex("digest")).alias("digest"), F.col("first").alias("refers_to")).distinct()
+    records = rows.join(revisits, ["page_id", "digest"], "left").select(
+        F.col("page_id").cast("string").alias("page_id"), "url", "html", "digest", F.col("refers_to").cast("string").alias("refers_to")
+    )
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, root = fs.FileSystem.from_uri(folder if "://" in folder or folder.startswith("file:") else f"file://{folder}")
@@ -159,7 +174,7 @@ def write_archives(
                     file = store.open_output_stream(path, compression=None)
                     writer = ArchiveWriter(file, dictionary.value)
                     done.append(path)
-                writer.add(record(page_id, url, text.encode(), digest, None if pd.isna(other) else int(other), date))
+                writer.add(record(page_id, url, text.encode(), digest, other, date))
         if file:
             file.close()
         yield pd.DataFrame({"path": done})
@@ -177,7 +192,8 @@ def read_archives(paths: DataFrame, folder: str) -> DataFrame:
     def rows(path: str, store: fs.FileSystem) -> Iterator[tuple]:
         with store.open_input_file(path) as file:
             for headers, block in read_records(file):
-                page_id = int(headers["WARC-Record-ID"][len("<urn:page:") : -1])
+                name = headers["WARC-Record-ID"]
+                page_id = int(name[len("<urn:page:") : -1]) if name.startswith("<urn:page:") else None
                 http, _, payload = block.partition(b"\r\n\r\n")
                 if headers["WARC-Type"] == "response":
                     digest = hashlib.sha256(payload).hexdigest()
@@ -191,6 +207,12 @@ def read_archives(paths: DataFrame, folder: str) -> DataFrame:
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, _ = fs.FileSystem.from_uri(folder if "://" in folder or folder.startswith("file:") else f"file://{folder}")
         columns = [c.split()[0] for c in READ.split(", ")]
+
+        def table(ready: list[tuple]) -> pd.DataFrame:
+            # Ids must not become floating-point numbers where some are missing.
+            values = dict(zip(columns, zip(*ready) if ready else [[]] * len(columns)))
+            return pd.DataFrame({c: pd.array(v, "Int64") if c in ("page_id", "refers_to") else list(v) for c, v in values.items()})
+
         for batch in batches:
             for path in batch["path"]:
                 ready, held = [], 0
@@ -198,9 +220,9 @@ def read_archives(paths: DataFrame, folder: str) -> DataFrame:
                     ready.append(row)
                     held += len(row[2] or b"")
                     if held > 16 << 20 or len(ready) >= 10_000:
-                        yield pd.DataFrame(ready, columns=columns).astype({"refers_to": "Int64"})
+                        yield table(ready)
                         ready, held = [], 0
-                yield pd.DataFrame(ready, columns=columns).astype({"refers_to": "Int64"})
+                yield table(ready)
 
     return paths.mapInPandas(read, READ)
 

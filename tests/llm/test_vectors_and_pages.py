@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import hashlib
+import struct
+from pathlib import Path
 
 import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from covermark.llm.neighbours import nearest_vectors
-from covermark.llm.warc import archive_folder, read_archives, write_archives
+from covermark.llm.warc import DICTIONARY_MAGIC, archive_folder, build_dictionary, read_archives, write_archives
 
 
 def test_nearest_vectors_are_found(spark, data_dir):
@@ -73,6 +75,19 @@ def test_archives_return_every_page(spark):
         revisits = page_id in (4, 5)
         assert (got[page_id].record_type, got[page_id].refers_to) == (("revisit", 3) if revisits else ("response", None))
         assert revisits or bytes(got[page_id].payload) == data
+    # Ten pages are enough for a dictionary; the ids are larger than floating-point numbers can tell apart.
+    large = (1 << 62) + 1
+    odd = [(large + i, None, f"<p>{i}</p>" * 50) for i in range(8)] + [(large + 9, "u", long), (large + 8, "u", long), (large + 8, "u", long)]
+    odd += [(None, None, long), (None, "u", None)]
+    few = spark.createDataFrame(odd, "page_id long, url string, html string")
+    assert build_dictionary(few)
+    folder = archive_folder(few)
+    read = read_archives(write_archives(few, folder), folder).select("page_id", "payload_bytes", "record_type", "refers_to").collect()
+    expected = [(i, len(h or ""), "response", None) for i, _, h in odd]
+    expected[8] = (large + 9, len(long), "revisit", large + 8)
+    assert sorted(map(tuple, read), key=str) == sorted(expected, key=str)
+    with open(next(Path(folder.removeprefix("file:")).glob("*.zst")), "rb") as file:
+        assert struct.unpack("<I", file.read(4))[0] == DICTIONARY_MAGIC
     empty = archive_folder(table)
     assert read_archives(write_archives(table.limit(0), empty), empty).count() == 0
 
