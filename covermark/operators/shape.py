@@ -27,16 +27,3 @@ def align_union(frames: Sequence[DataFrame], schema: Mapping[str, DataType]) ->
     if out is None:
         raise ValueError("align_union needs at least one frame")
     return out
-
-
-def stack_sections(
-    frames: Sequence[DataFrame], schema: Mapping[str, DataType], zero_filled: Sequence[str]
-) -> DataFrame:
-    """``align_union``, then replace NULL in the ``zero_filled`` measures by 0."""
-    stacked = align_union(frames, schema)
-    return stacked.select(
-        *[
-            (F.coalesce(F.col(c), F.lit(0).cast(schema[c])) if c in zero_filled else F.col(c)).alias(c)
-            for c in schema
-        ]
-    )
