@@ -30,6 +30,8 @@ LETTERS = UPPER + UPPER.lower() + bytes(range(0x80, 0x100))
 SYMBOLS = b"#$%&*+/<=>@\\^_`{|}~!"
 SOUND, BROKEN, SILENT = 1, 0, 2
 HASHED = 1 << 12
+#: Words of a window in which variety is measured, since longer texts always repeat more of their words.
+WINDOW = 2_000
 #: Heuristics on words (variety, function words, length), which runs of character classes don't show.
 ON_WORDS = (3, 4, 5)
 FEATURES = HASHED + 2 * len(ON_WORDS)
@@ -54,14 +56,14 @@ def votes(text: str | None) -> list[int]:
     capitals = (len(data) - len(data.translate(None, UPPER))) / max(letters, 1)
     symbols = (len(data) - len(data.translate(None, SYMBOLS))) / n
     repeats = sum(map(eq, words, words[1:])) / n
-    variety = len(set(words)) / n
+    variety = sum(len(set(words[i : i + WINDOW])) for i in range(0, n, WINDOW)) / n
     function_words = sum(map(FUNCTION_WORDS.__contains__, words)) / n
     length = letters / n
     return [
         _vote(capitals < 0.2, capitals > 0.5),
         _vote(symbols < 0.05, symbols > 0.4),
         _vote(n >= 10 and repeats < 0.05, repeats > 0.3),
-        _vote(n >= 20 and variety > 0.4, 20 <= n <= 2000 and variety < 0.15),
+        _vote(n >= 20 and variety > 0.4, n >= 20 and variety < 0.15),
         _vote(function_words > 0.1, n >= 30 and function_words < 0.01),
         _vote(2.5 < length < 9, n >= 10 and not 1.5 < length < 12),
     ]
