@@ -4,20 +4,23 @@ A document's fingerprint has 64 bits; each is the majority of that bit over the
 document's word shingles. Documents whose fingerprints differ in a few bits are linked, and linked
 documents form groups.
 
-Links are found without comparing all pairs. The fingerprint is cut into three segments. When two
-fingerprints differ in at most three bits, two of the three segments differ in at most one bit
-each. The binary Golay code places every 23-bit word within three bits of exactly one codeword, so
-a segment has the index of its nearest codeword and, if that is three bits away, of the five that
-are four bits away. Two segments that differ in one bit always meet in such an index: the nearest
-codeword of one is among the near codewords of the other. A pair of segment indices is a join key
-of 24 bits, and the join keeps the pairs whose full distance is small enough.
+Links are found without comparing all pairs. The fingerprint is cut into three segments. The binary
+Golay code places every 23-bit word within three bits of exactly one codeword, so a segment has the
+index of its nearest codeword and, if that is three bits away, of the five that are four bits away.
+Two segments that differ in one bit always meet in such an index: the nearest codeword of one is
+among the near codewords of the other.
+
+When two fingerprints differ in at most three bits, either each segment has one error, and they meet
+in three indices, or one segment is equal and another has at most one error, and they meet in that
+segment and an index (pigeonhole). Both make join keys of 33 bits or more, so chance meetings stay
+rare in large corpora. The join keeps the pairs whose full distance is small enough.
 """
 
 from __future__ import annotations
 
 import functools
 import re
-from itertools import combinations
+from itertools import combinations, permutations
 
 import numpy as np
 import pandas as pd
@@ -83,16 +86,27 @@ def near_codewords(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (words[:, None] ^ table[remainders]) >> 11, count[remainders]
 
 
-def _keys(prints: pd.Series, wide_first: bool) -> pd.Series:
-    """Join keys of fingerprints: for each pair of segments, near indices of one and the nearest index of the other."""
+def _keys(prints: pd.Series, left: bool) -> pd.Series:
+    """Join keys of fingerprints; of two indices that should meet, one side has the nearest and the other all near ones."""
     values = prints.to_numpy(np.int64).view(np.uint64)
-    near = [near_codewords((values >> np.uint64(at) & np.uint64((1 << width) - 1)).astype(np.int64)) for at, width in SEGMENTS]
+    segments = [(values >> np.uint64(at) & np.uint64((1 << width) - 1)).astype(np.int64) for at, width in SEGMENTS]
+    near = [near_codewords(segment) for segment in segments]
+
+    def indices(segment: int, every: bool) -> tuple[np.ndarray, np.ndarray]:
+        index, count = near[segment]
+        width = 6 if every else 1
+        return index[:, :width], np.arange(width) < count[:, None]
+
     keys, valid = [], []
-    for pair, (i, j) in enumerate(combinations(range(len(SEGMENTS)), 2)):
-        first, second = near[i][0], near[j][0]
-        key = first << 12 | second[:, :1] if wide_first else first[:, :1] << 12 | second
-        keys.append(key | pair << 24)
-        valid.append(np.arange(6) < (near[i] if wide_first else near[j])[1][:, None])
+    for kind, (equal, other) in enumerate(permutations(range(len(SEGMENTS)), 2)):
+        index, counts = indices(other, left)
+        keys.append(kind << 36 | segments[equal][:, None] << 12 | index)
+        valid.append(counts)
+    (a, in_a), (b, in_b), (c, in_c) = indices(0, left), indices(1, left), indices(2, not left)
+    three = a[:, :, None, None] << 24 | b[:, None, :, None] << 12 | c[:, None, None, :]
+    counts = in_a[:, :, None, None] & in_b[:, None, :, None] & in_c[:, None, None, :]
+    keys.append(6 << 36 | three.reshape(len(values), three[0].size if len(values) else 0))
+    valid.append(counts.reshape(keys[-1].shape))
     keys, valid = np.concatenate(keys, axis=1), np.concatenate(valid, axis=1)
     return pd.Series([k[v] for k, v in zip(keys, valid)])
 

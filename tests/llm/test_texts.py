@@ -8,6 +8,7 @@ import zlib
 from array import array
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -113,6 +114,20 @@ def test_fingerprint_links_match_brute_force(spark):
     assert got == {(a, b) for i, a in enumerate(prints) for b in prints[i + 1 :] if apart(a, b) <= 3}
 
 
+def test_chance_meetings_of_fingerprints_stay_rare():
+    """Unrelated fingerprints hardly ever share a key, at either of two sizes."""
+    prints = np.random.default_rng(4).integers(-(2**63), 2**63, 40_000)
+    met = []
+    for n in (10_000, 40_000):
+        left, right = (np.concatenate(simhash._keys(pd.Series(prints[:n]), side).tolist()) for side in (True, False))
+        common, times = np.unique(left, return_counts=True)
+        at = np.minimum(np.searchsorted(common, right), len(common) - 1)
+        met.append(int(times[at][common[at] == right].sum()))
+    assert len(simhash._keys(pd.Series([], dtype="int64"), True)) == 0
+    itself = [sum(len(set(a) & set(b)) for a, b in zip(*(simhash._keys(pd.Series(prints[:n]), s) for s in (True, False)))) for n in (10_000, 40_000)]
+    assert all(m - i < 0.01 * n for m, i, n in zip(met, itself, (10_000, 40_000))), (met, itself)
+
+
 def test_near_duplicates_of_odd_rows(docs):
     rows = simhash.near_duplicates(docs).collect()
     assert len(rows) == len(ROWS)
@@ -242,6 +257,14 @@ def test_quality_agrees_with_held_out_labels(spark, data_dir, docs):
     assert not any(odd[i] for i in (1, 2, 3)) and quality.classify_quality(docs.limit(0)).count() == 0
 
 
+def test_variety_counts_in_texts_of_any_length():
+    # Made-up junk: a few words in random order.
+    rng = random.Random(6)
+    for n in (100, 2_000, 5_000, 50_000):
+        few, many = ([f"w{rng.randrange(of)}" for _ in range(n)] for of in (10, 20 * n))
+        assert quality.votes(" ".join(few))[3] == quality.BROKEN and quality.votes(" ".join(many))[3] == quality.SOUND
+
+
 def test_junk_with_normal_punctuation_goes(spark, data_dir):
     # Made-up junk: sentences repeated many times, and sentences of random letters.
     rng = random.Random(3)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from covermark.llm.neighbours import nearest_vectors
+from covermark.llm.simhash import near_duplicates
 from covermark.llm.warc import DICTIONARY_MAGIC, archive_folder, build_dictionary, read_archives, write_archives
 
 
@@ -105,3 +106,31 @@ def test_pipeline_keeps_one_of_each_clean_text(spark, sf01):
     clean = spark.read.parquet(f"{sf01}/labels.parquet").where("quality = 1").join(docs, "doc_id")
     texts = before.select(F.md5("text").alias("of"))
     assert clean.where(F.md5("text").isin([r["of"] for r in texts.collect()])).count() > 0.9 * clean.count()
+
+
+def test_pipeline_stages_tell_rows_without_own_ids_apart(spark):
+    """Made-up documents with NULL and repeated ids, and an empty table."""
+    words = [" ".join(f"w{n}x{i}" for i in range(2_000)) for n in range(5)]
+    rows = [
+        (None, words[0]), (None, words[0].replace(" ", "  ")), (None, words[1]), (None, words[1] + " end"), (7, words[2]), (7, words[2] + "\n"),
+        (7, words[3]), (7, words[3]), (8, words[3]), (9, None), (9, ""), (10, words[4]), (10, words[4].replace("w4x1999", "other")),
+    ]
+    docs = spark.createDataFrame([(*row, "en", None, 1) for row in rows], "doc_id long, text string, lang string, source string, __size int")
+    apart = corpus_pipeline.drop_copies(spark, docs, "").checkpoint()
+    content = lambda text: "".join((text or "").split())
+    assert sorted(content(r.text) for r in apart.collect()) == sorted({content(text) for _, text in rows})
+    kept = corpus_pipeline.drop_near_copies(spark, apart, "").checkpoint()
+    assert kept.columns == docs.columns and kept.count() == apart.count() - 2
+    mixed = corpus_pipeline.mix(spark, kept, "")
+    assert mixed.exceptAll(kept).count() == 0 and mixed.count() == kept.count()
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs.limit(0), "").count() == 0
+
+
+def test_encoded_documents_sort_into_the_written_order(spark, tmp_path):
+    """Made-up documents in files of growing size, which Spark reads largest first."""
+    numbers = spark.range(2_000).select(F.col("id").alias("doc_id"), F.lit("en").alias("lang"), F.lit("web").alias("source"))
+    docs = numbers.withColumn("text", F.repeat(F.col("doc_id").cast("string"), F.col("doc_id").cast("int") + 1))
+    docs.repartitionByRange(5, "doc_id").sortWithinPartitions("doc_id").write.parquet(f"{tmp_path}/ordered")
+    encoded = corpus_pipeline.encode(spark, spark.read.parquet(f"{tmp_path}/ordered"), "")
+    assert [r.doc_id for r in encoded.orderBy("place").select("doc_id").collect()] == list(range(2_000))
