@@ -25,7 +25,7 @@ from covermark.plans import (
     premium_reports,
 )
 from covermark.plans import written_fact as wf
-from covermark.sources.store import VersionedTable, append_rows, reload_table, scratch_path
+from covermark.sources.store import VersionedTable, append_rows, reload_table, saved, scratch_path
 from covermark.sources.tables import Tables, table_path
 
 AS_OF = "2025-01-01 00:00:00"
@@ -215,7 +215,8 @@ def staging_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
 def policy_timeline(spark: SparkSession, root: str) -> DataFrame:
     # A version has one policy, so the policy can be part of the key.
     repeated = duplicate_keys(event_tagged_written_fact(spark, root), ["policy_id", "policy_version_id", "endorsement_type"])
-    suspects = repeated.select("policy_id")
+    # The timeline reads the suspects more than once.
+    suspects = saved(repeated.select("policy_id").distinct())
     return events.policy_timeline(_t(spark, root).premium_activities, suspects)
 
 
