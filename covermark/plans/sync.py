@@ -14,6 +14,7 @@ small slice, which is then ordered exactly.
 from __future__ import annotations
 
 import datetime as _dt
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -24,7 +25,7 @@ from pyspark.sql.types import TimestampNTZType
 
 from covermark.operators.grouping import latest_per_key
 from covermark.operators.joins import null_safe_join
-from covermark.sources.store import append_rows, create_table
+from covermark.sources.store import append_rows, create_table, scratch_path
 
 # A slice this many times the remaining limit (or smaller) is ordered exactly.
 EXACT_SLICE_FACTOR = 4
@@ -122,11 +123,15 @@ class SyncSpec:
     max_deltas: int = 8
 
 
-LOG_SCHEMA = "run long, kind string, path string, rows long, watermark string, written_at timestamp_ntz"
+# ``since`` is the first run whose rows a merged delta holds; NULL for a delta of its own run only.
+LOG_SCHEMA = "run long, kind string, path string, rows long, watermark string, written_at timestamp_ntz, since long"
 
 # Deltas holding at most this many rows have their keys broadcast when the table is read.
 BROADCAST_KEYS_MAX = 2_000_000
 
+# Pending rows are set out in ranges of at least this many rows, however small the batches are.
+LEAST_RANGE_ROWS = 10_000
+
 
 class KeyedTable:
     """A keyed table kept as a compacted base plus appended delta batches (merge on read).
@@ -137,7 +142,8 @@ class KeyedTable:
     with the batch, not with the table. Reading takes, per key, the row with
     the greatest sync value, ties going to the earlier write, which is exactly
     the state that applying the batches one by one with "replace only when
-    strictly newer" would give. ``compact`` folds the deltas into a new base.
+    strictly newer" would give. ``compact`` folds the deltas into a new base,
+    and ``fold`` keeps the deltas few without rewriting the base each time.
     A write is current only once its log row exists, and the log row is
     written last, so a failed run leaves the previous state in force.
     """
@@ -158,17 +164,23 @@ class KeyedTable:
         return self.log() is not None
 
     def _entries(self) -> tuple:
-        """The newest base entry and the delta entries after it, oldest first."""
+        """The newest base entry and the delta entries that count after it, oldest first."""
         log = self.log()
         if log is None:
             raise FileNotFoundError(f"no table under {self.root}")
-        base = log.filter(F.col("kind") == "base").orderBy(F.col("run").desc()).first()
-        deltas = log.filter((F.col("kind") == "delta") & (F.col("run") > base.run)).orderBy("run").collect()
-        return base, deltas
-
-    def _append_log(self, run: int, kind: str, path: str, rows: int, watermark) -> None:
+        deltas, merged = [], math.inf
+        for entry in sorted(log.collect(), key=lambda e: e.run, reverse=True):
+            if entry.run >= merged:
+                continue
+            if entry.kind == "base":
+                return entry, deltas[::-1]
+            deltas.append(entry)
+            merged = _first_run(entry)
+        raise FileNotFoundError(f"no base under {self.root}")
+
+    def _append_log(self, run: int, kind: str, path: str, rows: int, watermark, since: int | None = None) -> None:
         entry = self.spark.createDataFrame(
-            [(run, kind, path, rows, None if watermark is None else str(watermark), _now())], LOG_SCHEMA
+            [(run, kind, path, rows, None if watermark is None else str(watermark), _now(), since)], LOG_SCHEMA
         )
         entry.coalesce(1).write.mode("append").parquet(f"{self.root}/log")
 
@@ -210,10 +222,7 @@ class KeyedTable:
         if not deltas:
             return frame
         cols = frame.columns
-        changed = None
-        for d in deltas:
-            delta = self.spark.read.parquet(d.path).select(*cols).withColumn("__run", F.lit(d.run))
-            changed = delta if changed is None else changed.unionByName(delta)
+        changed = self._changes(deltas, cols)
         touched_rows = sum(d.rows for d in deltas)
         if touched_rows <= BROADCAST_KEYS_MAX:
             keys = F.broadcast(changed.select(*self.keys).distinct())
@@ -227,6 +236,14 @@ class KeyedTable:
         newest = latest_per_key(parts, self.keys, [F.col(self.sync_col), -F.col("__run")])
         return newest.select(*cols)
 
+    def _changes(self, deltas: Sequence, cols: Sequence[str]) -> DataFrame:
+        """All rows of ``deltas`` with the run that wrote them in ``__run``."""
+        changed = None
+        for d in deltas:
+            delta = self.spark.read.parquet(d.path).select(*cols).withColumn("__run", F.lit(d.run))
+            changed = delta if changed is None else changed.unionByName(delta)
+        return changed
+
     def append_delta(self, batch: DataFrame, watermark) -> int:
         """Append a batch of rows (newest per key) as a delta; returns its run number."""
         run = self._next_run()
@@ -238,6 +255,30 @@ class KeyedTable:
     def deltas(self) -> int:
         return len(self._entries()[1])
 
+    def fold(self, max_deltas: int) -> None:
+        """Merge deltas if there are more than ``max_deltas``.
+
+        The newest deltas become one, from the first that is no larger than all after it together.
+        The base takes part only once the deltas hold as many rows as it does. So a row moves to a
+        table of about twice the size each time, and many small batches don't rewrite a large table.
+        """
+        base, deltas = self._entries()
+        if len(deltas) <= max_deltas:
+            return
+        sizes = [d.rows for d in deltas]
+        if len(deltas) == 1 or sum(sizes) >= base.rows:
+            self.compact()
+            return
+        first = next((i for i in range(len(sizes) - 1) if sizes[i] <= sum(sizes[i + 1 :])), len(sizes) - 2)
+        run = self._next_run()
+        path = f"{self.root}/delta/run={run}-{_attempt()}"
+        cols = self.spark.read.parquet(base.path).columns
+        changed = self._changes(deltas[first:], cols)
+        newest = latest_per_key(changed, self.keys, [F.col(self.sync_col), -F.col("__run")])
+        newest.select(*cols).write.parquet(path)
+        rows = self.spark.read.parquet(path).count()
+        self._append_log(run, "delta", path, rows, self.watermark(), _first_run(deltas[first]))
+
     def compact(self) -> None:
         """Write the current rows as a new base; later reads skip the folded deltas."""
         run = self._next_run()
@@ -251,6 +292,11 @@ def newest_per_key(rows: DataFrame, keys: Sequence[str], sync_col: str) -> DataF
     return latest_per_key(rows, list(keys), [F.col(sync_col)]).select(*rows.columns)
 
 
+def _first_run(entry) -> int:
+    """The first run whose rows a delta holds."""
+    return entry.run if entry.since is None else entry.since
+
+
 def _attempt() -> str:
     """A fresh folder suffix, so a retried write never meets the files of a failed one."""
     import uuid
@@ -281,33 +327,69 @@ class IncrementalSync:
         """Create the target, empty and with the source's columns, when it does not exist."""
         self.table.ensure(self.source.schema)
 
+    def _watermark(self):
+        """The target's watermark as a value of the sync column."""
+        mark = self.table.watermark()
+        if mark is None:
+            return None
+        typed = F.lit(mark).cast(self.source.schema[self.spec.sync_col].dataType)
+        return self.spark.range(1).select(typed.alias("m")).first().m
+
     def run_once(self) -> int:
         """One sync run; returns the number of rows extracted (0 means the target is current)."""
-        from covermark.sources.store import scratch_path
-
         self.ensure_target()
-        mark = self.table.watermark()
-        if mark is not None:
-            mark = F.lit(mark).cast(self.source.schema[self.spec.sync_col].dataType)
-            mark = self.spark.range(1).select(mark.alias("m")).first().m
-        batch = incremental_extract(self.source, self.spec.sync_col, mark, self.spec.limit)
+        return self._run(self.source, self._watermark())[0]
+
+    def _run(self, source: DataFrame, mark) -> tuple:
+        """One sync run from ``source``: the number of rows extracted, and the new watermark."""
+        batch = incremental_extract(source, self.spec.sync_col, mark, self.spec.limit)
         staged_path = scratch_path(self.spark, "sync-batch")
         batch.write.parquet(staged_path)
         staged = self.spark.read.parquet(staged_path)
-        extracted = staged.count()
+        extracted, new_mark = staged.agg(F.count(F.lit(1)), F.max(self.spec.sync_col)).first()
         if extracted == 0:
-            return 0
-        new_mark = staged.agg(F.max(self.spec.sync_col)).first()[0]
+            return 0, mark
         self.table.append_delta(staged, new_mark)
-        if self.table.deltas() > self.spec.max_deltas:
-            self.table.compact()
-        return extracted
+        self.table.fold(self.spec.max_deltas)
+        return extracted, new_mark
 
     def run_until_current(self) -> int:
         """Repeat runs until one extracts nothing; returns the number of runs that changed the target."""
         runs = 0
-        while self.run_once() > 0:
+        while done := self._run_through_pending():
+            runs += done
+        return runs
+
+    def _run_through_pending(self) -> int:
+        """Runs for all rows that are pending now; returns their number.
+
+        The pending rows are first written in ranges of the sync column with about a batch of rows each.
+        A run reads only the ranges that its batch can reach, so its cost doesn't grow with the source.
+        """
+        self.ensure_target()
+        mark, sync_col, limit = self._watermark(), self.spec.sync_col, self.spec.limit
+        pending = incremental_extract(self.source, sync_col, mark, None)
+        ranges = 1 if limit is None else math.ceil(pending.count() / max(limit, LEAST_RANGE_ROWS))
+        if ranges < 2:
+            return int(self._run(pending, mark)[0] > 0)
+        path = scratch_path(self.spark, "sync-pending")
+        ordered = pending.repartitionByRange(ranges, sync_col).withColumn("__range", F.spark_partition_id())
+        ordered.write.partitionBy("__range").parquet(path)
+        staged = self.spark.read.parquet(path)
+        sizes = staged.groupBy("__range").agg(F.count(sync_col).alias("rows"), F.max(sync_col).alias("last"))
+        left, runs = sorted(sizes.collect(), key=lambda r: r["__range"]), 0
+        while left:
+            # The first range may be used up in part, so a whole batch must fit the others.
+            reach, rows = 0, 0
+            while reach + 1 < len(left) and rows < limit:
+                reach += 1
+                rows += left[reach]["rows"]
+            within = F.col("__range").between(left[0]["__range"], left[reach]["__range"])
+            extracted, mark = self._run(staged.filter(within).select(*self.source.columns), mark)
+            if extracted == 0:
+                break
             runs += 1
+            left = [r for r in left if mark is not None and r["last"] is not None and not r["last"] <= mark]
         return runs
 
     def read(self) -> DataFrame:

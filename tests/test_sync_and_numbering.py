@@ -56,6 +56,26 @@ def test_sync_until_current_converges(spark):
     assert job.run_once() == 0
 
 
+def test_many_small_batches_read_and_rewrite_little(spark, monkeypatch):
+    """Runs read only the ranges around their batch, and the stored table is not rewritten for every few of them."""
+    monkeypatch.setattr(sync, "LEAST_RANGE_ROWS", 10)
+    read, extract = [], sync.incremental_extract
+    monkeypatch.setattr(sync, "incremental_extract", lambda df, *rest: read.append((df.count(), rest[-1])) or extract(df, *rest))
+    path = scratch_path(spark, "sync")
+    old = spark.createDataFrame([(i, "old", _ts(-1)) for i in range(500)], ROWS)
+    sync.KeyedTable(spark, path, ["id"], "updated_at").create(old, _ts(-1))
+    # Ties of three rows, and ids that come again later.
+    src = spark.createDataFrame([(i % 150, f"v{i}", _ts(i // 3)) for i in range(240)], ROWS)
+    job = sync.IncrementalSync(spark, src, path, sync.SyncSpec(("id",), "updated_at", 20, max_deltas=3))
+    assert job.run_until_current() == 12
+    assert max(rows for rows, limit in read if limit) <= 90
+    log = job.table.log().collect()
+    assert [e.run for e in log if e.kind == "base"] == [0] and job.table.deltas() <= 3
+    assert sum(e.rows for e in log if e.kind == "delta") <= 4 * 252
+    expected = {i: "old" for i in range(500)} | {i % 150: f"v{i}" for i in range(240)}
+    assert {r.id: r.v for r in job.read().collect()} == expected and job.read().count() == 500
+
+
 def test_numbering_matches_window_with_hot_group(spark):
     rnd = random.Random(3)
     rows = [(0 if rnd.random() < 0.4 else rnd.randrange(1, 50), rnd.randrange(0, 30), i) for i in range(3000)]
