@@ -331,8 +331,26 @@ def repair_ledger(
     4. Reconcile again with the stored side cut at today's date; none of the
        repaired transactions may remain.
 
-    Returns counts of each step. Nothing selected means nothing is written.
+    The entries recomputed from the sources are written once, since three steps read them. Returns counts
+    of each step. Nothing selected means nothing is written to the ledger.
     """
+    return repair_from_fixed(store, fixed_entries(store, fresh, as_of), now, reason, as_of, backup_dest)
+
+
+def fixed_entries(store: LedgerStore, fresh: DataFrame, before: str | _dt.date) -> DataFrame:
+    """The entries of ``fresh`` dated ``before`` a day, computed once and read from files afterwards."""
+    return _materialize(store.spark, fresh.filter(accounting_window(fresh, before=before)), "ledger-fresh")
+
+
+def repair_from_fixed(
+    store: LedgerStore,
+    fresh: DataFrame,
+    now: str | _dt.datetime,
+    reason: str,
+    as_of: str | _dt.date,
+    backup_dest: str,
+) -> dict:
+    """What ``repair_ledger`` does, with entries ``fresh`` that are stored already."""
     source_rows, backup_rows = store.backup(backup_dest)
     selected = _materialize(
         store.spark,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from covermark.functions.dates import as_timestamp
 from covermark.functions.money import MONEY
-from covermark.plans.ledger_maintenance import NEGATION, NEW, UPDATE, LedgerStore, repair_ledger
+from covermark.plans.ledger_maintenance import NEGATION, NEW, UPDATE, LedgerStore, fixed_entries, repair_from_fixed
 from covermark.plans.loss_reports import consolidate_loss_reports, ledger_as_report
 
 
@@ -51,8 +51,10 @@ def close_month(
     ``stored`` and ``loaded`` are the incurred losses and expenses of the rows there before and added by the
     load, ``negated`` and ``restated`` those of the corrections, and ``closing`` is the sum of the four.
     """
+    # The load takes entries before today, the repair those before ``as_of``.
+    fresh = fixed_entries(store, fresh, max(str(now)[:10], str(as_of)[:10]))
     store.load(fresh, now)
-    repair_ledger(store, fresh, now, reason, as_of, f"{dest}/backup")
+    repair_from_fixed(store, fresh, now, reason, as_of, f"{dest}/backup")
     publish_loss_report(store, home, pet, f"{dest}/report", report)
     kind, added = F.col("record_type"), F.col("created_at") == as_timestamp(now)
     amount = F.col("losses_incurred_direct") + F.col("lae_incurred_direct")

@@ -209,6 +209,24 @@ def test_reconcile_negate_restate_repair(spark):
     assert store.read().count() == before
 
 
+def test_repair_computes_the_sources_once(spark):
+    day, created = dt.date(2024, 5, 1), dt.datetime(2024, 5, 2, 6)
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(number):
+        computed.add(1)
+        return number
+
+    source = _frame(spark, [_ledger_row("C1", "reserve", i, day, i, None) for i in range(4)])
+    fresh = source.drop("created_at", "record_type", "comments").withColumn("transaction_id", counted("transaction_id"))
+    store = lm.LedgerStore(spark, scratch_path(spark, "test-ledger"))
+    store.create(_frame(spark, [_ledger_row("C1", "reserve", i, day, 2, created) for i in range(4)]))
+    counts = lm.repair_ledger(store, fresh, "2025-01-01 06:00:00", "mismatch", "2024-07-01", scratch_path(spark, "backup"))
+    assert counts["negated"] == counts["restated"] == 3
+    assert computed.value == 4
+
+
 def test_stored_ledger_reads_only_window_months(spark):
     rows = [
         _ledger_row("C1", "reserve", 1, dt.date(2024, 1, 15), 5, dt.datetime(2024, 1, 16, 6)),
