@@ -198,6 +198,16 @@ def test_lines_with_one_changed_word_go(spark):
     assert len(removed) == len(sizes) and all(found[n] >= (0.85 if n < 10 else 0.9) for n in sizes), found
 
 
+def test_a_common_word_makes_no_candidates(spark, monkeypatch):
+    # Made-up lines that share one word only.
+    rng, compared, similar = random.Random(5), [], lines._similar
+    word = lambda: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=8))
+    rows = [(i, " ".join(["insurance", *(word() for _ in range(7))])) for i in range(400)]
+    monkeypatch.setattr(lines, "_similar", lambda pairs, *rest: compared.append(pairs.count()) or similar(pairs, *rest))
+    assert lines.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).count() == 0
+    assert compared == [0, 0]
+
+
 def test_edited_lines_of_short_words_or_without_blanks_go(spark):
     # Made-up lines, each with an edited copy.
     pairs = [
