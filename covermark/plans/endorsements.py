premium_breakdown_fields: read the type of each value once

Symptom: Listing the fields of the premium breakdowns took much more CPU time than parsing them.
Evidence: A value's type comes from the schema of everything inside it. That was worked out up to five times for each value to name the type, and again when opening the value and when counting. Each level of the documents was also shuffled on its own.
Fix: The type is read once, stored with the path and looked up in a map. Only objects and arrays keep their value for the next level, and repeated fields of a version are removed once for all levels.
Effect: at 1 GB of input CPU 1125 -> 485 s, shuffle 0.42 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 211 -> 302 MB; at 6 GB of input CPU 5044 -> 1863 s, shuffle 2.54 -> 2.54 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 58 -> 26 s, peak JVM execution memory of a task 470 -> 772 MB; with hot keys, at 1 GB of input CPU 1072 -> 542 s, shuffle 0.42 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 211 -> 302 MB.

@@ -49,7 +49,7 @@ def endorsement_lines(premiums: DataFrame) -> DataFrame:
     )
 
 
-# How a value's type is called, by what its schema starts with.
+# How a value's type is called, by the first word of its schema; all others are numbers.
 JSON_TYPES = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
 
 
@@ -58,31 +58,31 @@ def premium_breakdown_fields(premiums: DataFrame) -> DataFrame:
 
     A path starts with ``$`` for the document and goes on with ``.name`` for a member and ``[]`` for
     an element. Text that isn't JSON is of type ``invalid``. Each document is parsed once, as a VARIANT,
-    and opened level by level; there are as many passes as documents are deep.
+    and opened level by level; there are as many passes as documents are deep. A value's type is read once
+    and kept with its path, and of the values only those that hold others are kept.
     """
-    text = F.col("premium_breakdown")
+    text, value = F.col("premium_breakdown"), F.col("value")
     documents = premiums.where(text.isNotNull()).select("policy_version_id", text).distinct()
     # The parser ignores what follows a document; as an element of an array it has to be all there is.
     parsed = documents.select("policy_version_id", F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).alias("read"))
     only = F.when(F.expr("variant_get(read, '$[1]', 'variant') IS NULL"), F.expr("variant_get(read, '$[0]', 'variant')"))
-    level = saved(parsed.select("policy_version_id", F.lit("$").alias("path"), only.alias("value")))
-    schema = F.schema_of_variant("value")
-    kind = F.lit("number")
-    for start, name in JSON_TYPES.items():
-        kind = F.when(schema.startswith(start), name).otherwise(kind)
-    kind = F.when(F.col("value").isNull(), "invalid").otherwise(kind)
+    level = parsed.select("policy_version_id", F.lit("$").alias("path"), only.alias("value"))
+    names = F.create_map(*[F.lit(x) for pair in JSON_TYPES.items() for x in pair])
+    schema = F.substring_index(F.schema_of_variant("value"), "<", 1)
+    kind = F.when(value.isNull(), "invalid").otherwise(F.coalesce(names[schema], F.lit("number")))
+    holds_others = F.col("type").isin("object", "array")
+    step = F.when(F.col("type") == "object", F.concat(F.lit("."), F.col("key"))).otherwise("[]")
     found = None
     while True:
-        typed = level.withColumn("type", kind)
-        here = typed.select("policy_version_id", "path", "type").distinct()
+        typed = level.select("policy_version_id", "path", kind.alias("type"), "value")
+        level = saved(typed.withColumn("value", F.when(holds_others, value)))
+        here = level.drop("value")
         found = here if found is None else found.unionByName(here)
-        opened = typed.where(F.col("type").isin("object", "array")).lateralJoin(
-            premiums.sparkSession.tvf.variant_explode(F.col("value").outer()).toDF("pos", "key", "inner")
-        )
-        step = F.when(F.col("type") == "object", F.concat(F.lit("."), F.col("key"))).otherwise("[]")
-        level = saved(opened.select("policy_version_id", F.concat("path", step).alias("path"), F.col("inner").alias("value")))
-        if level.isEmpty():
-            return found.groupBy("path", "type").agg(F.countDistinct("policy_version_id").alias("versions"))
+        outer = level.where(holds_others)
+        if outer.isEmpty():
+            return found.distinct().groupBy("path", "type").agg(F.count("policy_version_id").alias("versions"))
+        opened = outer.lateralJoin(premiums.sparkSession.tvf.variant_explode(value.outer()).toDF("pos", "key", "inner"))
+        level = opened.select("policy_version_id", F.concat("path", step).alias("path"), F.col("inner").alias("value"))
 
 
 def latest_calculation(lines: DataFrame) -> DataFrame:

@@ -75,6 +75,7 @@ def test_fields_of_breakdowns(spark):
     documents = [
         (1, '{"a": [{"b": 1.5, "B": "1"}, {"b": null}], "c": {}}'), (1, '{"a": [{"b": 2}]}'), (2, '{"a": [{"b": 2}]}'),
         (2, '{"a": [{"b": 2}]}'), (3, '{"a": ['), (4, "[]"), (5, "null"), (6, "true"), (7, ""), (8, '{"a": 1} x'), (9, "[[1], []]"), (10, None),
+        (11, '{"a.b": "<", "": [{}, {"a": 1e400}], "long": 123456789012345678901234567890}'), (12, '{"a": {"b": "x"}}'),
     ]
     expected: dict = {}
 
@@ -96,6 +97,15 @@ def test_fields_of_breakdowns(spark):
     assert {(r.path, r.type): r.versions for r in found.collect()} == {key: len(of) for key, of in expected.items()}
 
 
+def test_types_of_breakdown_values_are_read_once(spark):
+    documents = spark.createDataFrame([(1, '{"a": [1, 2]}'), (None, '{"a": [1]}')], "policy_version_id long, premium_breakdown string")
+    found = premium_breakdown_fields(documents)
+    assert {tuple(r) for r in found.collect()} == {("$", "object", 1), ("$.a", "array", 1), ("$.a[]", "number", 1)}
+    # The result counts stored types; it doesn't look into the values again.
+    plan = found._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert "variant" not in plan and "value" not in plan.split("logicalrdd")[0]
+
+
 def test_a_backup_with_one_changed_row_is_rejected(spark):
     rows = spark.range(50).selectExpr("id", "if(id % 3 = 0, null, id) AS x", "if(id % 3 = 1, null, id) AS y", "cast(id AS decimal(18,6)) AS amount")
     assert row_fingerprint(rows) == row_fingerprint(rows.repartition(3).select("amount", "id", "y", "x"))
